@@ -8,6 +8,8 @@ that differ by at most one row with the earlier folds larger.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,21 @@ def train_test_split(
     unit: str = config.UNIT,
     day: str = config.DAY,
     side: str = "side",
+    by: list[str] | None = None,
 ) -> DataFrame:
-    """Adds ``side``: the first ``ceil(test_fraction * n)`` rows in hash order are 'test'."""
-    w = Window.partitionBy(unit).orderBy(hash_key(seed, "split", unit, day))
-    n = F.count(F.lit(1)).over(Window.partitionBy(unit))
+    """Adds ``side``: the first ``ceil(test_fraction * n)`` rows in hash order are 'test'.
+
+    The fraction is a decimal literal, so ``0.2 * 15`` is exactly 3 rather
+    than the binary 3.0000000000000004 that would round up to 4.
+
+    ``by`` adds partition columns (such as a horizon) that split separately.
+    """
+    part = [unit, *(by or [])]
+    w = Window.partitionBy(*part).orderBy(hash_key(seed, "split", unit, day))
+    n = F.count(F.lit(1)).over(Window.partitionBy(*part))
     rank = F.row_number().over(w)
     return df.withColumn(
-        side, F.when(rank <= F.ceil(F.lit(test_fraction) * n), F.lit("test")).otherwise(F.lit("train"))
+        side, F.when(rank <= F.ceil(F.lit(Decimal(str(test_fraction))) * n), F.lit("test")).otherwise(F.lit("train"))
     )
 
 
@@ -46,9 +56,10 @@ def kfold_shuffled(
     unit: str = config.UNIT,
     day: str = config.DAY,
     fold: str = "fold",
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Adds ``fold`` 1..k: consecutive blocks of the hash order per unit."""
-    w = Window.partitionBy(unit).orderBy(hash_key(seed, "fold", unit, day))
+    w = Window.partitionBy(unit, *(by or [])).orderBy(hash_key(seed, "fold", unit, day))
     return df.withColumn(fold, F.ntile(k).over(w))
 
 
