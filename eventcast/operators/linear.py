@@ -208,3 +208,27 @@ def coefficient_rows(coefs: DataFrame, group_cols: list[str], names: list[str],
     return coefs.where(F.col(coef).isNotNull()).select(*group_cols, F.explode(terms).alias("t")).select(
         *group_cols, "t.term", "t.coefficient"
     )
+
+
+def _cv_mean_r2_series(trains: pd.Series, tests: pd.Series, p: pd.Series, mask: pd.Series, alpha: pd.Series, k: pd.Series) -> pd.Series:
+    out = []
+    for tr_list, te_list, pi, ki, ai, kk in zip(trains, tests, p, mask, alpha, k):
+        pi = int(pi)
+        a = None if ai is None or (isinstance(ai, float) and np.isnan(ai)) else float(ai)
+        if tr_list is None or len(tr_list) < int(kk):
+            out.append(None)
+            continue
+        scores = []
+        for tr, te in zip(tr_list, te_list):
+            st = _matrix(np.asarray(te, dtype=float), pi)
+            total = sst(st, pi)
+            coef = fit(_matrix(np.asarray(tr, dtype=float), pi), pi, int(ki), a)
+            if coef is None or total == 0.0:
+                scores = None
+                break
+            scores.append(1.0 - sse(st, coef) / total)
+        out.append(None if scores is None else float(np.mean(scores)))
+    return pd.Series(out, dtype=object)
+
+
+cv_mean_r2_udf = F.pandas_udf(_cv_mean_r2_series, T.DoubleType())

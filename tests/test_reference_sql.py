@@ -10,6 +10,7 @@ from helpers import assert_same, duck
 from eventcast.plans import modelling as M
 from eventcast.plans import panels as PN
 from eventcast.plans import preparation as PR
+from eventcast.plans import search as S
 
 CASES = [
     (PR.require_not_null, PR.REQUIRE_NOT_NULL_SQL),
@@ -51,6 +52,10 @@ CASES = [
     (M.kfold_contiguous, M.KFOLD_CONTIGUOUS_SQL),
     (M.persistence_metrics, M.PERSISTENCE_METRICS_SQL),
     (M.persistence_baseline, M.PERSISTENCE_BASELINE_SQL),
+    (S.trial_log_scan, S.TRIAL_LOG_SCAN_SQL),
+    (S.sweep_score_ranges, S.SWEEP_SCORE_RANGES_SQL),
+    (S.select_trials, S.SELECT_TRIALS_SQL),
+    (S.trial_log_sink, S.TRIAL_LOG_SINK_SQL),
 ]
 
 
