@@ -10,6 +10,7 @@ from helpers import assert_same, duck
 from eventcast.plans import modelling as M
 from eventcast.plans import panels as PN
 from eventcast.plans import preparation as PR
+from eventcast.plans import profiles as PF
 from eventcast.plans import search as S
 
 CASES = [
@@ -56,6 +57,10 @@ CASES = [
     (S.sweep_score_ranges, S.SWEEP_SCORE_RANGES_SQL),
     (S.select_trials, S.SELECT_TRIALS_SQL),
     (S.trial_log_sink, S.TRIAL_LOG_SINK_SQL),
+    (PF.distinct_values, PF.DISTINCT_VALUES_SQL),
+    (PF.describe_numeric, PF.DESCRIBE_NUMERIC_SQL),
+    (PF.pairwise_correlation, PF.PAIRWISE_CORRELATION_SQL),
+    (PF.column_density, PF.COLUMN_DENSITY_SQL),
 ]
 
 
