@@ -117,6 +117,10 @@ CLEAN_COLUMNS = [
 ]
 
 
+# Fields the cleaning recipe reads.
+CLEAN_INPUT_COLUMNS = [c for c in CLEAN_COLUMNS if c != "comments"] + [COMPLETED_DETAIL, FURTHER_COMMENTS]
+
+
 def blank_contradicting_comments(df: DataFrame) -> DataFrame:
     """Null the comment field that contradicts the recorded immediate action."""
     df = null_when(df, FURTHER_COMMENTS, F.col(ACTION) == F.lit(ACTION_COMPLETED))

@@ -32,14 +32,36 @@ def tune_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TUNE_LOG)
 
 
-def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per live report: its latest revision."""
-    return current_reports(events(spark, base_dir))
-
-
-def kept(spark: SparkSession, base_dir: str, exclude_event_type: str | None = config.EXCLUDED_EVENT_TYPE) -> DataFrame:
+# Columns that decide which revision of a report is current.
+REVISION_COLUMNS = ["_id", "_rev", "seq", "deletedDate"]
+# Columns the main panel reads from a report.
+PANEL_COLUMNS = [config.UNIT, config.EVENT_DAY_TEXT, config.EVENT_TYPE, config.EVENT]
+
+
+def current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per live report: its latest revision.
+
+    With ``columns``, only those (plus the revision columns) are read and
+    carried through the winner aggregate: the pick of the latest revision
+    builds a struct of the carried columns, which Catalyst cannot prune
+    afterwards, so the projection must come first.
+    """
+    df = events(spark, base_dir)
+    if columns is not None:
+        keep = list(dict.fromkeys([*REVISION_COLUMNS, *columns]))
+        df = df.select(*keep)
+    return current_reports(df)
+
+
+def kept(
+    spark: SparkSession,
+    base_dir: str,
+    exclude_event_type: str | None = config.EXCLUDED_EVENT_TYPE,
+    extra_columns: list[str] | None = None,
+) -> DataFrame:
     """Current reports that feed the main panel."""
-    return kept_reports(current(spark, base_dir), exclude_event_type=exclude_event_type)
+    reports = current(spark, base_dir, [*PANEL_COLUMNS, *(extra_columns or [])])
+    return kept_reports(reports, exclude_event_type=exclude_event_type)
 
 
 def panel(spark: SparkSession, base_dir: str) -> DataFrame:

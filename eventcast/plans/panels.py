@@ -37,7 +37,7 @@ def daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_counts_multi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reports per event value and per classification value, per unit and day."""
-    return P.daily_counts(flow.kept(spark, base_dir), categories=MULTI_CATEGORIES)
+    return P.daily_counts(flow.kept(spark, base_dir, extra_columns=[config.CLASSIFICATION]), categories=MULTI_CATEGORIES)
 
 
 def active_days_filter(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def warmup_trim(spark: SparkSession, base_dir: str) -> DataFrame:
 def dense_category_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense panel of event and classification counts, day from the event time."""
     day = parse_event_day(config.EVENT_TIME_TEXT)
-    kept = P.kept_reports(flow.current(spark, base_dir), day=day, exclude_event_type=None)
+    reports = flow.current(spark, base_dir, [config.UNIT, config.EVENT_TIME_TEXT, config.EVENT, config.CLASSIFICATION])
+    kept = P.kept_reports(reports, day=day, exclude_event_type=None)
     sparse = P.daily_counts(kept, categories=MULTI_CATEGORIES, with_weekday=False)
     measures = [c for c in sparse.columns if c not in (config.DAY, config.UNIT)]
     return P.densify(sparse, measures, with_weekday=False)
@@ -81,7 +82,7 @@ def dense_category_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaned_event_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observation and incident volume per unit and day as a long series."""
-    cleaned = cleaning.clean_events(flow.current(spark, base_dir))
+    cleaned = cleaning.clean_events(flow.current(spark, base_dir, cleaning.CLEAN_INPUT_COLUMNS))
     cleaned = cleaned.withColumn(config.DAY, parse_event_day(config.EVENT_TIME_TEXT)).where(
         F.col(config.DAY).isNotNull()
     )
@@ -101,7 +102,7 @@ def asset_type_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     otherwise. The hot facility only makes one aggregation group large,
     which partial aggregation absorbs before the shuffle.
     """
-    kept = flow.kept(spark, base_dir).select("assetId", config.DAY, config.EVENT)
+    kept = flow.kept(spark, base_dir, extra_columns=["assetId"]).select("assetId", config.DAY, config.EVENT)
     dim = flow.assets(spark, base_dir).select("assetId", F.col("assetType").alias("dim_assetType"))
     joined = kept.join(dim, "assetId", "left").withColumnRenamed("dim_assetType", "assetType")
     return joined.groupBy("assetType", config.DAY).agg(*P.count_values(config.EVENT, ["Incident", "Observation"]))
@@ -109,7 +110,7 @@ def asset_type_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current reports with attributes of their asset, prefixed 'asset_'."""
-    reports = flow.current(spark, base_dir).select("_id", "assetId")
+    reports = flow.current(spark, base_dir, ["assetId"]).select("_id", "assetId")
     attrs = ["assetType", "BusinessUnit", "area", "commissionedDate"]
     dim = flow.assets(spark, base_dir).select("assetId", *[F.col(a).alias(f"asset_{a}") for a in attrs])
     return reports.join(dim, "assetId", "left").select("_id", "assetId", *[f"asset_{a}" for a in attrs])
@@ -167,7 +168,7 @@ def dense_rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def area_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily counts keyed by operating area instead of business unit."""
-    kept = P.kept_reports(flow.current(spark, base_dir), unit="area")
+    kept = P.kept_reports(flow.current(spark, base_dir, [*flow.PANEL_COLUMNS, "area"]), unit="area")
     return P.daily_counts(kept, unit="area")
 
 

@@ -38,7 +38,9 @@ def approx_describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct reporters and job types per unit of current reports."""
     return stats.approx_distinct(
-        flow.current(spark, base_dir), [config.UNIT], {"reporters": "createdBy", "job_types": "jobTypeObserved"}
+        flow.current(spark, base_dir, [config.UNIT, "createdBy", "jobTypeObserved"]),
+        [config.UNIT],
+        {"reporters": "createdBy", "job_types": "jobTypeObserved"},
     )
 
 
