@@ -170,3 +170,64 @@ WHERE BusinessUnit = 'West' AND round_even(r2, 2) = 0.42"""
 
 TRIAL_LOG_SINK_SQL = "WITH " + TRIALS_SQL + """
 SELECT BusinessUnit, ModelType, round_even(r2, 2) AS r2, PredictionBucket, Predictors FROM trials WHERE r2 IS NOT NULL"""
+
+
+# Forest sweeps on a shortlist -------------------------------------------------
+
+
+def forest_subset_sweep(
+    rows: DataFrame,
+    subsets: list[list[str]],
+    log_path: str,
+    params=None,
+    names: list[str] = config.SWEEP_PREDICTORS,
+) -> DataFrame:
+    """Mean 3-fold CV R² of a seeded forest for each listed subset, logged per trial.
+
+    ``rows`` are ``sweep_rows`` (training rows with folds). Every subset costs
+    one forest per (unit, horizon, held-out fold), so this runs on a
+    shortlist (for example the best least-squares subsets), not on all 511.
+    Trials already in the log at ``log_path`` are skipped, so a stopped sweep
+    resumes where it left off. Returns the scored trials of this call.
+    """
+    from eventcast.config import ForestParams
+    from eventcast.operators import forest
+    from eventcast.operators.metrics import r2
+    from eventcast.sources.storage import path_exists
+
+    spark = rows.sparkSession
+    params = params or ForestParams(num_trees=50)
+    done = set()
+    if path_exists(spark, log_path):
+        logged, _ = read_trial_log(spark, log_path)
+        done = {
+            (r["BusinessUnit"], r["PredictionBucket"], tuple(r["Predictors"]))
+            for r in logged.where(F.col("ModelType") == "RandomForestRegressor").collect()
+        }
+    keys = [config.UNIT, "PredictionBucket"]
+    results = []
+    for subset in subsets:
+        idx = [names.index(n) for n in subset]
+        sub = rows.withColumn("features", F.array(*[F.col("features")[i] for i in idx]))
+        copies = sub.withColumn("cv_fold", F.explode(F.filter(F.sequence(F.lit(1), F.lit(3)), lambda f: f != F.col("fold"))))
+        models = forest.fit_per_group(copies, [*keys, "cv_fold"], params)
+        models = {k: m for k, m in models.items() if (k[0], k[1], tuple(subset)) not in done}
+        scored = forest.predict_per_group(models, sub.withColumn("cv_fold", F.col("fold")), [*keys, "cv_fold"])
+        if scored is None:
+            continue
+        per_fold = scored.groupBy(*keys, "fold").agg(r2("label", "prediction").alias("r2"))
+        trials = per_fold.groupBy(*keys).agg(
+            F.when(F.count("r2") == 3, round_score(F.avg("r2"))).alias("r2")
+        ).select(
+            config.UNIT, F.lit("RandomForestRegressor").alias("ModelType"), F.col("PredictionBucket").cast("int"),
+            F.array(*[F.lit(n) for n in subset]).alias("Predictors"), "r2",
+        )
+        trials = trials.cache()
+        append_trials(trials, log_path)
+        results.append(trials)
+    if not results:
+        return spark.createDataFrame([], SWEEP_SCHEMA)
+    out = results[0]
+    for t in results[1:]:
+        out = out.unionByName(t)
+    return out
