@@ -51,6 +51,15 @@ def add_moments(a: Column, b: Column, sign: float = 1.0) -> Column:
     return F.zip_with(a, b, lambda x, y: x + F.lit(sign) * y)
 
 
+def sum_moments(arrays: Column) -> Column:
+    """Elementwise sum of an array of moment arrays (for example a group's folds)."""
+    return F.aggregate(
+        F.slice(arrays, 2, F.greatest(F.size(arrays) - 1, F.lit(0))),
+        arrays[0],
+        lambda acc, m: F.zip_with(acc, m, lambda x, y: x + y),
+    )
+
+
 def _matrix(m: np.ndarray, p: int) -> np.ndarray:
     k = p + 2
     s = np.zeros((k, k))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventcast import config
 from eventcast.functions.dates import date_spine, parse_day, weekday
 from eventcast.operators.cleaning import exclude_substring, exclude_values, one_hot_name
+from eventcast.sources.storage import materialize
 
 
 def kept_reports(
@@ -74,19 +75,12 @@ def active_days(panel: DataFrame, col: str = config.OBSERVATION) -> DataFrame:
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct values per column, exactly as stored, with row counts.
 
-    One aggregate per column over a narrow projection; each is partially
-    aggregated before its shuffle, so a hot value costs nothing extra.
+    One scan: each row yields one (column, value) pair per listed column, and
+    a single aggregate counts them, partially aggregated before its shuffle,
+    so a hot value costs nothing extra.
     """
-    parts = [
-        df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(c).alias("column"), F.col("value").cast("string").alias("value"), "rows"
-        )
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols]))
+    return df.select(pairs.alias("p")).groupBy("p.column", "p.value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def date_bounds(panel: DataFrame, day: str = config.DAY) -> DataFrame:
@@ -97,9 +91,11 @@ def date_bounds(panel: DataFrame, day: str = config.DAY) -> DataFrame:
 def date_spine_frame(panel: DataFrame, day: str = config.DAY) -> DataFrame:
     """Every calendar day from the earliest to the latest ``day`` of ``panel``.
 
-    The bounds are scalar subqueries, so no row of ``panel`` reaches the
-    driver; the spine grows with the calendar, not with the data.
+    The panel is materialised once and the bounds are scalar subqueries
+    over it, so no row reaches the driver and the events are not rescanned;
+    the spine grows with the calendar, not with the data.
     """
+    panel = materialize(panel.select(day))
     lo = panel.select(F.min(day)).scalar()
     hi = panel.select(F.max(day)).scalar()
     spark = panel.sparkSession
@@ -114,8 +110,10 @@ def unit_day_grid(panel: DataFrame, unit: str = config.UNIT, day: str = config.D
     """Every distinct unit on every day of the global date range.
 
     Each unit row generates its own days with ``explode(sequence(...))``,
-    so the grid needs no join; the bounds are scalar subqueries.
+    so the grid needs no join; the bounds are scalar subqueries over the
+    materialised panel.
     """
+    panel = materialize(panel)
     lo = panel.select(F.min(day)).scalar()
     hi = panel.select(F.max(day)).scalar()
     units = panel.select(unit).distinct()
@@ -130,6 +128,7 @@ def densify(
     with_weekday: bool = True,
 ) -> DataFrame:
     """Dense panel: the unit-day grid left-joined to the counts, zero-filled."""
+    panel = materialize(panel)
     grid = unit_day_grid(panel, unit, day)
     dense = grid.join(panel.select(day, unit, *measures), [unit, day], "left")
     dense = dense.select(day, unit, *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m) for m in measures])
@@ -140,5 +139,6 @@ def densify(
 
 def trim_warmup(panel: DataFrame, days: int, day: str = config.DAY) -> DataFrame:
     """Drop rows before the global first day plus ``days``."""
+    panel = materialize(panel)
     first = panel.select(F.min(day)).scalar()
     return panel.where(F.col(day) >= F.date_add(first, days))

@@ -120,4 +120,4 @@ def linear_backtest(rows: DataFrame, cutoffs: list[date]) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares refit at each cutoff, scored on the following days."""
-    return linear_backtest(backtest_rows(spark, base_dir), cutoff_grid())
+    return linear_backtest(checkpointed(backtest_rows(spark, base_dir)), cutoff_grid())

@@ -98,8 +98,10 @@ def area_linear_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     feats = rolling_features(area_panel(spark, base_dir), unit="area")
     rows = design_rows(feats, config.PREDICTORS, require_label=False)
-    rows = with_feature_array(rows, config.PREDICTORS).select(
-        "area", config.DAY, "features", F.col(config.LABEL).cast("double").alias("label")
+    rows = checkpointed(
+        with_feature_array(rows, config.PREDICTORS).select(
+            "area", config.DAY, "features", F.col(config.LABEL).cast("double").alias("label")
+        )
     )
     p = len(config.PREDICTORS)
     moments = linear.grouped_moments(rows.where(F.col("label").isNotNull()), ["area"], p)

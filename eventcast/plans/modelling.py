@@ -18,7 +18,7 @@ from eventcast.operators.splits import kfold_contiguous as contiguous_folds
 from eventcast.operators.splits import kfold_shuffled as shuffled_folds
 from eventcast.plans import flow
 from eventcast.plans.panels import DESIGN_ROWS_SQL
-from eventcast.sources.storage import checkpoint_root
+from eventcast.sources.storage import materialize
 
 ROLLING14 = config.rolling_name(config.INCIDENT, 14)
 P = len(config.PREDICTORS)
@@ -28,8 +28,7 @@ OOF_FOREST = ForestParams(num_trees=50)
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,10 +95,14 @@ def ridge_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fold_moments(rows: DataFrame, group_cols: list[str], p: int, fold: str = "fold") -> DataFrame:
-    """Per group and fold: the fold's moments and the training moments without it."""
+    """Per group and fold: the fold's moments and the training moments without it.
+
+    One aggregate over the rows; the group totals are summed from the fold
+    rows with a window over that small result, so the rows are read once.
+    """
     per_fold = linear.grouped_moments(rows, [*group_cols, fold], p).withColumnRenamed("moments", "test_m")
-    total = linear.grouped_moments(rows, group_cols, p).withColumnRenamed("moments", "total_m")
-    return per_fold.join(total, group_cols).withColumn(
+    total = linear.sum_moments(F.collect_list("test_m").over(Window.partitionBy(*group_cols)))
+    return per_fold.withColumn("total_m", total).withColumn(
         "train_m", linear.add_moments(F.col("total_m"), F.col("test_m"), -1.0)
     )
 
@@ -130,7 +133,7 @@ def cross_val_r2_linear(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_val_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Out-of-fold OLS prediction for every training row."""
-    folds = flow.training_folds(spark, base_dir)
+    folds = checkpointed(flow.training_folds(spark, base_dir))
     fm = fold_moments(folds, [config.UNIT], P)
     coefs = fm.select(config.UNIT, "fold", linear.solve(F.col("train_m"), P).alias("coef"))
     return folds.join(coefs, [config.UNIT, "fold"], "left").select(

@@ -20,6 +20,7 @@ from eventcast.operators.metrics import round_score
 from eventcast.operators.panel import active_days, daily_counts
 from eventcast.operators.splits import kfold_shuffled, train_test_split
 from eventcast.plans import flow
+from eventcast.plans.modelling import fold_moments
 from eventcast.sources.storage import work_dir
 from eventcast.sources.trial_log import append_trials, parse_trial_lines, read_trial_log
 
@@ -68,9 +69,7 @@ def sweep_rows(spark: SparkSession, base_dir: str, horizons: list[int] = config.
 def _subset_sweep(spark: SparkSession, base_dir: str, model: str, alpha: float | None) -> DataFrame:
     train = sweep_rows(spark, base_dir)
     keys = [config.UNIT, "PredictionBucket"]
-    per_fold = linear.grouped_moments(train, [*keys, "fold"], P).withColumnRenamed("moments", "test_m")
-    total = linear.grouped_moments(train, keys, P).withColumnRenamed("moments", "total_m")
-    fm = per_fold.join(total, keys).withColumn("train_m", linear.add_moments(F.col("total_m"), F.col("test_m"), -1.0))
+    fm = fold_moments(train, keys, P)
     packed = fm.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("fold", "train_m", "test_m"))).alias("folds")
     )

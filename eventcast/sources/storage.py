@@ -60,3 +60,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder now and read it from there.
+
+    Used where a small derived table (a panel, model rows) feeds several
+    branches of one plan: each branch then reads the checkpoint instead of
+    recomputing the scan and shuffles that produced it, and the lineage is
+    cut, so a lost executor does not send the job back to the raw extract.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
