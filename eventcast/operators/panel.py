@@ -113,7 +113,10 @@ def unit_day_grid(panel: DataFrame, unit: str = config.UNIT, day: str = config.D
     so the grid needs no join; the bounds are scalar subqueries over the
     materialised panel.
     """
-    panel = materialize(panel)
+    return _grid(materialize(panel), unit, day)
+
+
+def _grid(panel: DataFrame, unit: str, day: str) -> DataFrame:
     lo = panel.select(F.min(day)).scalar()
     hi = panel.select(F.max(day)).scalar()
     units = panel.select(unit).distinct()
@@ -129,7 +132,7 @@ def densify(
 ) -> DataFrame:
     """Dense panel: the unit-day grid left-joined to the counts, zero-filled."""
     panel = materialize(panel)
-    grid = unit_day_grid(panel, unit, day)
+    grid = _grid(panel, unit, day)
     dense = grid.join(panel.select(day, unit, *measures), [unit, day], "left")
     dense = dense.select(day, unit, *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m) for m in measures])
     if with_weekday:

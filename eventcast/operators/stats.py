@@ -76,30 +76,24 @@ def pairwise_correlation(df: DataFrame, group_cols: list[str], cols: list[str])
     """Pearson correlation of every column pair (a before b) per group.
 
     Each pair uses the rows where both are present; null with fewer than two
-    such rows or a constant column. One aggregate holds every pair.
+    such rows or a constant column. Rows are unpivoted to one (pair, a, b)
+    row per pair, so one small aggregate per (group, pair) serves every pair.
     """
-    aggs, entries = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1 :]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            key = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.count(xa).alias(f"n_{key}"),
-                F.covar_pop(xa, xb).alias(f"c_{key}"),
-                F.stddev_pop(xa).alias(f"sa_{key}"),
-                F.stddev_pop(xb).alias(f"sb_{key}"),
-            ]
-            corr = F.when(
-                (F.col(f"n_{key}") >= 2) & (F.col(f"sa_{key}") > 0) & (F.col(f"sb_{key}") > 0),
-                F.try_divide(F.col(f"c_{key}"), F.col(f"sa_{key}") * F.col(f"sb_{key}")),
-            )
-            entries.append(
-                F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n_{key}").alias("n"), corr.alias("corr"))
-            )
-    wide = df.groupBy(*group_cols).agg(*aggs)
-    return wide.select(*group_cols, F.explode(F.array(*entries)).alias("e")).select(*group_cols, "e.*")
+    pairs = [
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+        for i, a in enumerate(cols)
+        for b in cols[i + 1 :]
+    ]
+    long = df.select(*group_cols, F.explode(F.array(*pairs)).alias("p")).select(*group_cols, "p.*")
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    xa, xb = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    stats = long.groupBy(*group_cols, "column_a", "column_b").agg(
+        F.count(xa).alias("n"), F.covar_pop(xa, xb).alias("c"), F.stddev_pop(xa).alias("sa"), F.stddev_pop(xb).alias("sb")
+    )
+    corr = F.when(
+        (F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0), F.try_divide(F.col("c"), F.col("sa") * F.col("sb"))
+    )
+    return stats.select(*group_cols, "column_a", "column_b", "n", corr.alias("corr"))
 
 
 def kernel_density(df: DataFrame, group_cols: list[str], col: str, points: int = 50) -> DataFrame:
