@@ -1,0 +1,22 @@
+"""Joins of a large fact table to a dimension table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` to ``dim`` on its key, broadcasting ``dim`` only when it is counted small.
+
+    The row count of the (already projected) dimension is the size check: a
+    small one is broadcast, so a hot key on the fact side costs nothing; a
+    larger one is shuffle-joined, where adaptive execution splits a skewed
+    fact partition against the single matching dimension partition.
+    """
+    if dim.count() <= broadcast_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventcast import config
 from eventcast.functions.dates import parse_event_day, parse_month_first
 from eventcast.operators import cleaning, panel as P
+from eventcast.operators.joins import join_dimension
 from eventcast.operators.features import add_trailing_sums, design_matrix, rolling_features
 from eventcast.functions.windows import by_unit, forward_sum, trailing_sum
 from eventcast.plans import flow
@@ -97,15 +98,18 @@ def cleaned_event_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 def asset_type_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily counts per asset type, the type taken from the asset table.
 
-    The asset table is a dimension: AQE broadcasts it when its runtime size
-    is under the broadcast threshold and falls back to a shuffle join
-    otherwise. The hot facility only makes one aggregation group large,
-    which partial aggregation absorbs before the shuffle.
+    Reports are first counted per (asset, day), which folds the hot facility
+    into at most one row per day before any shuffle; those partial counts
+    join the asset dimension (broadcast when counted small) and are summed
+    per (type, day). A null or unknown asset gives a null type.
     """
-    kept = flow.kept(spark, base_dir, extra_columns=["assetId"]).select("assetId", config.DAY, config.EVENT)
-    dim = flow.assets(spark, base_dir).select("assetId", F.col("assetType").alias("dim_assetType"))
-    joined = kept.join(dim, "assetId", "left").withColumnRenamed("dim_assetType", "assetType")
-    return joined.groupBy("assetType", config.DAY).agg(*P.count_values(config.EVENT, ["Incident", "Observation"]))
+    kept = flow.kept(spark, base_dir, extra_columns=["assetId"])
+    per_asset = kept.groupBy("assetId", config.DAY).agg(*P.count_values(config.EVENT, ["Incident", "Observation"]))
+    dim = flow.assets(spark, base_dir).select("assetId", "assetType")
+    joined = join_dimension(per_asset, dim, "assetId", "left")
+    return joined.groupBy("assetType", config.DAY).agg(
+        F.sum(config.INCIDENT).alias(config.INCIDENT), F.sum(config.OBSERVATION).alias(config.OBSERVATION)
+    )
 
 
 def enrich_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def enrich_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     reports = flow.current(spark, base_dir, ["assetId"]).select("_id", "assetId")
     attrs = ["assetType", "BusinessUnit", "area", "commissionedDate"]
     dim = flow.assets(spark, base_dir).select("assetId", *[F.col(a).alias(f"asset_{a}") for a in attrs])
-    return reports.join(dim, "assetId", "left").select("_id", "assetId", *[f"asset_{a}" for a in attrs])
+    return join_dimension(reports, dim, "assetId", "left").select("_id", "assetId", *[f"asset_{a}" for a in attrs])
 
 
 def head_tail(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
