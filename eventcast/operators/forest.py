@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -55,6 +56,16 @@ def regressor(params: ForestParams, features: str = "fv", label: str = "label")
     )
 
 
+def pipeline(params: ForestParams, features: str = "fv", label: str = "label") -> Pipeline:
+    """The forest as a one-stage Spark ML pipeline, so callers can prepend stages."""
+    return Pipeline(stages=[regressor(params, features, label)])
+
+
+def forest_of(model) -> RandomForestRegressionModel:
+    """The fitted forest inside a pipeline model (or the forest itself)."""
+    return model.stages[-1] if isinstance(model, PipelineModel) else model
+
+
 def fit_per_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -63,13 +74,13 @@ def fit_per_group(
     label: str = "label",
     order_col: str = config.DAY,
     threads: int = FIT_THREADS,
-) -> dict[tuple, RandomForestRegressionModel]:
-    """One fitted forest per group key of ``df`` (features as ``array<double>``)."""
+) -> dict[tuple, PipelineModel]:
+    """One fitted forest pipeline per group key of ``df`` (features as ``array<double>``)."""
     group_cols = list(group_cols)
     keys = group_keys(df, group_cols)
-    est = regressor(params)
+    est = pipeline(params)
 
-    def fit(key: tuple) -> RandomForestRegressionModel:
+    def fit(key: tuple) -> PipelineModel:
         rows = (
             df.where(_key_filter(group_cols, key))
             .select(array_to_vector(F.col(features)).alias("fv"), F.col(label).alias("label"), order_col)
@@ -86,7 +97,7 @@ def fit_per_group(
 
 
 def predict_per_group(
-    models: dict[tuple, RandomForestRegressionModel],
+    models: dict[tuple, PipelineModel],
     df: DataFrame,
     group_cols: Sequence[str],
     features: str = "features",
@@ -97,7 +108,9 @@ def predict_per_group(
     parts = []
     for key, model in models.items():
         rows = df.where(_key_filter(group_cols, key)).withColumn("fv", array_to_vector(F.col(features)))
-        scored = model.setFeaturesCol("fv").setPredictionCol(out).transform(rows).drop("fv")
+        scored = model.transform(rows).drop("fv")
+        if out != "prediction":
+            scored = scored.withColumnRenamed("prediction", out)
         parts.append(scored)
     if not parts:
         return None
@@ -107,11 +120,11 @@ def predict_per_group(
     return result
 
 
-def importance_rows(models: dict[tuple, RandomForestRegressionModel], group_cols: Sequence[str], names: list[str]) -> list[tuple]:
+def importance_rows(models: dict[tuple, PipelineModel], group_cols: Sequence[str], names: list[str]) -> list[tuple]:
     """(group..., feature, importance) tuples from the fitted models' metadata."""
     rows = []
     for key, model in models.items():
-        imp = model.featureImportances.toArray()
+        imp = forest_of(model).featureImportances.toArray()
         for name, value in zip(names, imp):
             rows.append((*key, name, float(value)))
     return rows

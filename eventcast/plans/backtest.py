@@ -20,6 +20,7 @@ from eventcast import config
 from eventcast.config import ForestParams
 from eventcast.operators import forest, linear
 from eventcast.operators.features import LABEL_END
+from eventcast.operators.metrics import error_summary
 from eventcast.plans import flow
 from eventcast.plans.modelling import checkpointed
 from eventcast.sources.storage import path_exists, work_dir
@@ -121,3 +122,17 @@ def linear_backtest(rows: DataFrame, cutoffs: list[date]) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares refit at each cutoff, scored on the following days."""
     return linear_backtest(checkpointed(backtest_rows(spark, base_dir)), cutoff_grid())
+
+
+def backtest_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Honest error of both refits side by side: per unit, cutoff and model, n, MAE, RMSE and R².
+
+    The forest and least-squares backtests score the same rows after each
+    cutoff, so their errors compare like for like.
+    """
+    rows = checkpointed(backtest_rows(spark, base_dir))
+    cutoffs = cutoff_grid()
+    trees = forest_backtest(rows, cutoffs, work_dir(spark, "cutoff_backtest")).withColumn("model", F.lit("RandomForestRegressor"))
+    lines = linear_backtest(rows, cutoffs).withColumn("model", F.lit("LinearRegression"))
+    both = trees.unionByName(lines).withColumn("actual", F.col("Rolling14Forward").cast("double"))
+    return error_summary(both, [config.UNIT, "cutoff", "model"], "actual", "Prediction")

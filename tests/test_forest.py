@@ -40,9 +40,8 @@ def test_constant_labels_predict_the_constant(spark):
     models = forest.fit_per_group(df, [config.UNIT], ForestParams(num_trees=5))
     preds = [r["prediction"] for r in forest.predict_per_group(models, df, [config.UNIT]).collect()]
     assert preds == [5.0] * 30
-    assert np.allclose(models[("u",)].featureImportances.toArray(), 0.0) or np.isclose(
-        models[("u",)].featureImportances.toArray().sum(), 1.0
-    )
+    imp = forest.forest_of(models[("u",)]).featureImportances.toArray()
+    assert np.allclose(imp, 0.0) or np.isclose(imp.sum(), 1.0)
 
 
 def test_planted_signal_ranks_first(spark):
@@ -114,3 +113,16 @@ def test_forest_shortlist_sweep_logs_and_resumes(spark, sf0001, scratch):
     assert logged.count() == len(first) and rejected.count() == 0
     second = search.forest_subset_sweep(rows, subset, log, ForestParams(num_trees=3)).collect()
     assert second == []
+
+
+def test_backtest_error_summary_matches_its_rows(spark, sf001):
+    summary = {(r[config.UNIT], r["cutoff"], r["model"]): r for r in backtest.backtest_error_summary(spark, sf001).collect()}
+    lin = backtest.rolling_origin_backtest(spark, sf001).toPandas()
+    assert len(lin) > 0
+    assert {k[2] for k in summary} == {"LinearRegression", "RandomForestRegressor"}
+    for (unit, cutoff), g in lin.groupby([config.UNIT, "cutoff"]):
+        r = summary[(unit, cutoff, "LinearRegression")]
+        err = g["Rolling14Forward"].to_numpy(float) - g["Prediction"].to_numpy(float)
+        assert r["n"] == len(g)
+        assert r["mae"] == pytest.approx(np.abs(err).mean())
+        assert r["rmse"] == pytest.approx(np.sqrt((err**2).mean()))
