@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventcast import config
 from eventcast.config import ForestParams
-from eventcast.operators import forest, linear
+from eventcast.operators import forest, linear, ordering
 from eventcast.operators.metrics import error_summary, mae, r2
 from eventcast.operators.splits import kfold_contiguous as contiguous_folds
 from eventcast.operators.splits import kfold_shuffled as shuffled_folds
@@ -194,8 +194,8 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rank_importances_of(importances: DataFrame) -> DataFrame:
     """Rank 1 = largest importance; ties by feature name."""
-    w = Window.partitionBy(config.UNIT).orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return importances.select(config.UNIT, F.row_number().over(w).alias("rank"), "feature", "importance")
+    ranked = ordering.rank_within(importances, [config.UNIT], [F.col("importance").desc(), F.col("feature").asc()])
+    return ranked.select(config.UNIT, "rank", "feature", "importance")
 
 
 def rank_importances(spark: SparkSession, base_dir: str) -> DataFrame:

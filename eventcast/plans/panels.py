@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast import config
 from eventcast.functions.dates import parse_event_day, parse_month_first
-from eventcast.operators import cleaning, panel as P
+from eventcast.operators import cleaning, ordering, panel as P
 from eventcast.operators.joins import join_dimension
 from eventcast.operators.features import add_trailing_sums, design_matrix, rolling_features
 from eventcast.functions.windows import by_unit, forward_sum, trailing_sum
@@ -122,17 +122,9 @@ def enrich_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def head_tail(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """First and last ``n`` panel days of each unit."""
-    panel = flow.panel(spark, base_dir)
-    first = F.row_number().over(Window.partitionBy(config.UNIT).orderBy(F.col(config.DAY).asc()))
-    last = F.row_number().over(Window.partitionBy(config.UNIT).orderBy(F.col(config.DAY).desc()))
-    ranked = panel.select(config.UNIT, config.DAY, config.INCIDENT, config.OBSERVATION, first.alias("rf"), last.alias("rl"))
-    ends = F.filter(
-        F.array(F.when(F.col("rf") <= n, F.lit("head")), F.when(F.col("rl") <= n, F.lit("tail"))),
-        lambda x: x.isNotNull(),
-    )
-    return ranked.where((F.col("rf") <= n) | (F.col("rl") <= n)).select(
-        F.explode(ends).alias("end"), config.UNIT, config.DAY, config.INCIDENT, config.OBSERVATION
-    )
+    panel = flow.panel(spark, base_dir).select(config.UNIT, config.DAY, config.INCIDENT, config.OBSERVATION)
+    ends = ordering.head_tail(panel, [config.UNIT], config.DAY, n)
+    return ends.select("end", config.UNIT, config.DAY, config.INCIDENT, config.OBSERVATION)
 
 
 def trailing_sum_job(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
