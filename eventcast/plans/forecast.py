@@ -22,7 +22,15 @@ from eventcast.operators.panel import daily_counts, kept_reports
 from eventcast.operators.revisions import current_reports
 from eventcast.operators.splits import kfold_shuffled, train_test_split
 from eventcast.plans import flow
-from eventcast.plans.modelling import ROLLING14, checkpointed, importances_frame, out_of_fold, scorecard_of
+from eventcast.plans.modelling import (
+    ROLLING14,
+    checkpointed,
+    fit_with_folds,
+    full_models,
+    importances_frame,
+    predict_out_of_fold,
+    scorecard_of,
+)
 from eventcast.plans.panels import area_panel
 from eventcast.sources.storage import work_dir
 
@@ -58,7 +66,8 @@ def run_forecast(events: DataFrame, output_dir: str, cfg: ForecastConfig = Forec
     """Fit per-unit forests, forecast every row from the start day, write the results."""
     spark = events.sparkSession
     rows = checkpointed(forecast_rows(events, cfg))
-    models = forest.fit_per_group(rows.where("side = 'train'"), [config.UNIT], cfg.forest)
+    all_models = fit_with_folds(rows, cfg.forest, cfg.folds)
+    models = full_models(all_models)
     scored = forest.predict_per_group(models, rows, [config.UNIT])
     if scored is None:
         empty = spark.createDataFrame(
@@ -70,7 +79,7 @@ def run_forecast(events: DataFrame, output_dir: str, cfg: ForecastConfig = Forec
         config.UNIT, config.DAY, "Rolling14Forward", F.col("prediction").alias("Prediction"), OBS45
     )
     predictions.write.mode("append").option("header", False).csv(f"{output_dir}/predictions")
-    oof = out_of_fold(rows, cfg.forest, cfg.folds)
+    oof = predict_out_of_fold(all_models, rows)
     scorecard = scorecard_of(rows, scored.where("side = 'test'"), oof)
     scorecard.write.mode("overwrite").parquet(f"{output_dir}/scorecard")
     importances = importances_frame(spark, models)

@@ -203,20 +203,38 @@ def rank_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_importances_of(feature_importances(spark, base_dir))
 
 
-def out_of_fold(rows: DataFrame, params: ForestParams, k: int = 3) -> DataFrame | None:
-    """Out-of-fold forest predictions for training rows with folds 1..k.
+FULL_FIT = 0
+
+
+def fit_with_folds(rows: DataFrame, params: ForestParams, k: int = 3, full: bool = True) -> dict:
+    """Forests per (unit, cv_fold) in one batch of fits.
 
-    Training sets are built by giving each row a copy for every other fold,
-    so the rows of model (unit, k) are those whose fold is not k: each row
-    is copied k - 1 times, never all pairs.
+    Model (unit, f) for f in 1..k is trained without fold f; with ``full``,
+    model (unit, 0) is trained on all training rows. Each training row is
+    copied once per model it trains (k - 1 times, plus once for the full
+    fit), never paired with other rows, and all fits share one thread pool.
     """
     train = rows.where("side = 'train'")
-    copies = train.withColumn(
-        "cv_fold", F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("fold")))
-    )
-    models = forest.fit_per_group(copies, [config.UNIT, "cv_fold"], params)
-    held = train.withColumn("cv_fold", F.col("fold"))
-    return forest.predict_per_group(models, held, [config.UNIT, "cv_fold"])
+    targets = F.filter(F.sequence(F.lit(0 if full else 1), F.lit(k)), lambda f: f != F.col("fold"))
+    copies = train.withColumn("cv_fold", F.explode(targets))
+    return forest.fit_per_group(copies, [config.UNIT, "cv_fold"], params)
+
+
+def full_models(models: dict) -> dict:
+    """The models trained on all training rows, keyed by unit."""
+    return {(k[0],): m for k, m in models.items() if k[1] == FULL_FIT}
+
+
+def predict_out_of_fold(models: dict, rows: DataFrame) -> DataFrame | None:
+    """Each training row scored by the model that did not see its fold."""
+    held = rows.where("side = 'train'").withColumn("cv_fold", F.col("fold"))
+    fold_models = {k: m for k, m in models.items() if k[1] != FULL_FIT}
+    return forest.predict_per_group(fold_models, held, [config.UNIT, "cv_fold"])
+
+
+def out_of_fold(rows: DataFrame, params: ForestParams, k: int = 3) -> DataFrame | None:
+    """Out-of-fold forest predictions for training rows with folds 1..k."""
+    return predict_out_of_fold(fit_with_folds(rows, params, k, full=False), rows)
 
 
 def cross_val_r2_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,8 +281,9 @@ def scorecard_of(rows: DataFrame, test_scored: DataFrame, oof: DataFrame) -> Dat
 def model_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated forest R², baseline MAE and forest MAE per unit."""
     rows = model_rows(spark, base_dir)
-    _, scored = _fit_test(rows)
-    oof = out_of_fold(rows, ForestParams())
+    models = fit_with_folds(rows, ForestParams())
+    scored = forest.predict_per_group(full_models(models), rows.where("side = 'test'"), [config.UNIT])
+    oof = predict_out_of_fold(models, rows)
     if scored is None or oof is None:
         return _empty(spark, "BusinessUnit string, cv_r2 double, n_test bigint, baseline_mae double, model_mae double")
     return scorecard_of(rows, scored, oof)
