@@ -126,11 +126,16 @@ def _batch_dir(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def write_winner_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Write one micro-batch of new winners to its own folder (replay overwrites it)."""
+    batch.write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
+
+
 def start_current_reports(feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Start the query that keeps the current-report change log at ``table_path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
+        write_winner_batch(batch, batch_id, table_path)
 
     writer = winner_changes(feed).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -153,28 +158,38 @@ def _committed_versions(spark: SparkSession, path: str) -> list[int]:
 PANEL_VERSION_SCHEMA = "BusinessUnit string, DateKey date, event_Incident long, event_Observation long, reports long"
 
 
+def write_panel_version(batch: DataFrame, batch_id: int, panel_path: str) -> None:
+    """Fold one micro-batch of count deltas into the previous panel version.
+
+    The version is rebuilt from the last committed version before
+    ``batch_id``, so replaying a batch after a failure rewrites the same
+    version instead of adding its deltas twice.
+    """
+    spark = batch.sparkSession
+    earlier = [v for v in _committed_versions(spark, panel_path) if v < batch_id]
+    prev = (
+        spark.read.parquet(_batch_dir(panel_path, earlier[-1]))
+        if earlier
+        else spark.createDataFrame([], PANEL_VERSION_SCHEMA)
+    )
+    deltas = batch.select(
+        config.UNIT, config.DAY,
+        F.col("d_incident").alias(config.INCIDENT), F.col("d_observation").alias(config.OBSERVATION),
+        F.col("d_reports").alias("reports"),
+    )
+    merged = prev.unionByName(deltas).groupBy(config.UNIT, config.DAY).agg(
+        F.sum(config.INCIDENT).alias(config.INCIDENT),
+        F.sum(config.OBSERVATION).alias(config.OBSERVATION),
+        F.sum("reports").alias("reports"),
+    ).where(F.col("reports") > 0)
+    merged.write.mode("overwrite").parquet(_batch_dir(panel_path, batch_id))
+
+
 def start_daily_counts(feed: DataFrame, panel_path: str, checkpoint: str, available_now: bool = True):
     """Start the query that keeps the daily panel at ``panel_path``, one version per batch."""
-    spark = feed.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _committed_versions(spark, panel_path) if v < batch_id]
-        prev = (
-            spark.read.parquet(_batch_dir(panel_path, earlier[-1]))
-            if earlier
-            else spark.createDataFrame([], PANEL_VERSION_SCHEMA)
-        )
-        deltas = batch.select(
-            config.UNIT, config.DAY,
-            F.col("d_incident").alias(config.INCIDENT), F.col("d_observation").alias(config.OBSERVATION),
-            F.col("d_reports").alias("reports"),
-        )
-        merged = prev.unionByName(deltas).groupBy(config.UNIT, config.DAY).agg(
-            F.sum(config.INCIDENT).alias(config.INCIDENT),
-            F.sum(config.OBSERVATION).alias(config.OBSERVATION),
-            F.sum("reports").alias("reports"),
-        ).where(F.col("reports") > 0)
-        merged.write.mode("overwrite").parquet(_batch_dir(panel_path, batch_id))
+        write_panel_version(batch, batch_id, panel_path)
 
     writer = panel_deltas(feed).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
