@@ -124,3 +124,17 @@ def test_merge_is_order_free_and_keeps_deletes(spark):
     again = merge_revisions(merged, rows)
     assert sorted(map(tuple, again.collect())) == want
     assert "b" not in {r["_id"] for r in merged.where(F.col("deletedDate").isNull()).collect()}
+
+
+def test_split_membership_ignores_partitioning_and_order(spark, sf001):
+    from eventcast.operators.splits import train_test_split
+    from eventcast.plans import flow
+
+    design = flow.design(spark, sf001).select(config.UNIT, config.DAY, "label")
+    one = train_test_split(design.repartition(1))
+    many = train_test_split(design.repartition(7, "label").orderBy(F.rand(3)))
+    key = [config.UNIT, config.DAY, "side"]
+    assert one.select(*key).exceptAll(many.select(*key)).count() == 0
+    sizes = one.groupBy(config.UNIT).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("side") == "test").alias("t")).collect()
+    for r in sizes:
+        assert r["t"] == -(-r["n"] * 2 // 10)
