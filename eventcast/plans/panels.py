@@ -163,8 +163,13 @@ def dense_rolling_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily counts keyed by operating area instead of business unit."""
-    kept = P.kept_reports(flow.current(spark, base_dir, [*flow.PANEL_COLUMNS, "area"]), unit="area")
+    """Daily counts keyed by operating area instead of business unit.
+
+    The kept reports are exactly those of the unit panel (a unit is still
+    required and Central Support still excluded); reports without an area
+    are then dropped and the rest counted per area.
+    """
+    kept = flow.kept(spark, base_dir, extra_columns=["area"]).where(F.col("area").isNotNull())
     return P.daily_counts(kept, unit="area")
 
 
@@ -308,15 +313,13 @@ DENSE_ROLLING_FEATURES_SQL = (
     "WITH " + DAILY_COUNTS_SQL + _DENSE_SQL + f", dfeat AS ({rolling_features_sql('dense')}) SELECT {_FEATURE_LIST} FROM dfeat"
 )
 
-AREA_ROLLING_FEATURES_SQL = "WITH " + KEPT_REPORTS_SQL.replace(
-    "WHERE BusinessUnit IS NOT NULL AND DateKey", "WHERE area IS NOT NULL AND DateKey"
-).replace("BusinessUnit <> 'Central Support'", "(BusinessUnit IS NULL OR BusinessUnit <> 'Central Support')") + f""",
+AREA_ROLLING_FEATURES_SQL = "WITH " + KEPT_REPORTS_SQL + f""",
 apanel AS (
   SELECT DateKey, area,
          CAST(count(*) FILTER (WHERE event = 'Incident') AS BIGINT) AS event_Incident,
          CAST(count(*) FILTER (WHERE event = 'Observation') AS BIGINT) AS event_Observation,
          CAST(isodow(DateKey) - 1 AS INTEGER) AS WeekDay
-  FROM kept_reports GROUP BY DateKey, area),
+  FROM kept_reports WHERE area IS NOT NULL GROUP BY DateKey, area),
 afeat AS ({rolling_features_sql('apanel', 'area')})
 SELECT area, {_FEATURE_LIST.replace("BusinessUnit", "area").replace("DateKey, area, ", "DateKey, ")} FROM afeat"""
 
