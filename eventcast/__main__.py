@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder and write its result.
 
-    spark-submit --py-files eventcast.zip -m eventcast JOB DATA_DIR OUTPUT_DIR [--format parquet|csv]
+    spark-submit --py-files eventcast.zip eventcast/__main__.py JOB DATA_DIR OUTPUT_DIR [--format parquet|csv]
     python -m eventcast --list
 
 The session's settings (master, shuffle partitions, checkpoint folder) come
