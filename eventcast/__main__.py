@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="eventcast", description="Run one eventcast job.")
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("output_dir", nargs="?", help="where the result is written")
+    parser.add_argument("output_dir", nargs="?", help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"eventcast-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write
     if args.format == "csv":
         writer.option("header", True).csv(args.output_dir)
     else:

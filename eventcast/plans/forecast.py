@@ -5,10 +5,13 @@ the parameters, builds the features once for all units, fits one forest
 per unit on its training split, scores every row from the start day
 (including each unit's unlabelled tail, the actual forecast), and writes
 the predictions as headerless CSV plus the scorecard and importances.
+Predictions are appended; each run's scorecard and importances go to a
+new ``run=<id>`` folder, so nothing already written is replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,12 +84,11 @@ def run_forecast(events: DataFrame, output_dir: str, cfg: ForecastConfig = Forec
     predictions.write.mode("append").option("header", False).csv(f"{output_dir}/predictions")
     oof = predict_out_of_fold(all_models, rows)
     scorecard = scorecard_of(rows, scored.where("side = 'test'"), oof)
-    scorecard.write.mode("overwrite").parquet(f"{output_dir}/scorecard")
-    importances = importances_frame(spark, models)
-    importances.write.mode("overwrite").parquet(f"{output_dir}/importances")
-    return ForecastResult(
-        predictions, spark.read.parquet(f"{output_dir}/scorecard"), spark.read.parquet(f"{output_dir}/importances"), output_dir
-    )
+    run = uuid.uuid4().hex[:12]
+    scorecard_path, importances_path = f"{output_dir}/scorecard/run={run}", f"{output_dir}/importances/run={run}"
+    scorecard.write.parquet(scorecard_path)
+    importances_frame(spark, models).write.parquet(importances_path)
+    return ForecastResult(predictions, spark.read.parquet(scorecard_path), spark.read.parquet(importances_path), output_dir)
 
 
 def incident_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ operator keyed by report id (``applyInPandasWithState``) remembers each
 report's winning revision key in Spark's checkpointed state store and emits
 a row only when a revision beats it, so late, duplicate or lower revisions
 change nothing. Sinks use ``foreachBatch`` and write each batch to a folder
-named by its batch id, overwriting it on replay, which makes a restarted
-query neither lose nor double-count a batch.
+named by its batch id; a replayed batch writes the same rows again as a new
+attempt and readers use one committed attempt per batch, so a restarted
+query neither loses nor double-counts a batch, and nothing is overwritten.
 
 Current reports: the emitted winners form a change log; the table is the
 latest winner per id, deletions removed (``read_current_table``).
@@ -19,6 +20,7 @@ one row per unit and day, so a version is small whatever the feed volume.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -126,9 +128,19 @@ def _batch_dir(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _attempt_dir(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing a batch.
+
+    A replayed batch writes a fresh attempt next to any earlier one instead
+    of replacing it; all attempts of a batch hold the same rows, so readers
+    take any one committed attempt (or all of them where rows merge by key).
+    """
+    return f"{_batch_dir(path, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
+
+
 def write_winner_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write one micro-batch of new winners to its own folder (replay overwrites it)."""
-    batch.write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
+    """Write one micro-batch of new winners as a new attempt in its batch folder."""
+    batch.write.parquet(_attempt_dir(table_path, batch_id))
 
 
 def start_current_reports(feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
@@ -143,16 +155,22 @@ def start_current_reports(feed: DataFrame, table_path: str, checkpoint: str, ava
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained table: latest winner per report, deleted reports removed."""
-    log = spark.read.parquet(table_path).drop("batch_id")
+    log = spark.read.parquet(table_path).drop("batch_id", "attempt")
     return latest_revisions(log).where(F.col("deletedDate").isNull())
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    out = []
+def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> folder of one committed attempt, for every committed batch."""
+    out = {}
     for name in list_dirs(spark, path):
-        if name.startswith("batch_id=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        if not name.startswith("batch_id="):
+            continue
+        attempts = sorted(
+            a for a in list_dirs(spark, f"{path}/{name}") if path_exists(spark, f"{path}/{name}/{a}/_SUCCESS")
+        )
+        if attempts:
+            out[int(name.split("=", 1)[1])] = f"{path}/{name}/{attempts[0]}"
+    return out
 
 
 PANEL_VERSION_SCHEMA = "BusinessUnit string, DateKey date, event_Incident long, event_Observation long, reports long"
@@ -162,15 +180,14 @@ def write_panel_version(batch: DataFrame, batch_id: int, panel_path: str) -> Non
     """Fold one micro-batch of count deltas into the previous panel version.
 
     The version is rebuilt from the last committed version before
-    ``batch_id``, so replaying a batch after a failure rewrites the same
-    version instead of adding its deltas twice.
+    ``batch_id``, so replaying a batch after a failure writes the same
+    version again instead of adding its deltas twice.
     """
     spark = batch.sparkSession
-    earlier = [v for v in _committed_versions(spark, panel_path) if v < batch_id]
+    versions = _committed_versions(spark, panel_path)
+    earlier = sorted(v for v in versions if v < batch_id)
     prev = (
-        spark.read.parquet(_batch_dir(panel_path, earlier[-1]))
-        if earlier
-        else spark.createDataFrame([], PANEL_VERSION_SCHEMA)
+        spark.read.parquet(versions[earlier[-1]]) if earlier else spark.createDataFrame([], PANEL_VERSION_SCHEMA)
     )
     deltas = batch.select(
         config.UNIT, config.DAY,
@@ -182,7 +199,7 @@ def write_panel_version(batch: DataFrame, batch_id: int, panel_path: str) -> Non
         F.sum(config.OBSERVATION).alias(config.OBSERVATION),
         F.sum("reports").alias("reports"),
     ).where(F.col("reports") > 0)
-    merged.write.mode("overwrite").parquet(_batch_dir(panel_path, batch_id))
+    merged.write.parquet(_attempt_dir(panel_path, batch_id))
 
 
 def start_daily_counts(feed: DataFrame, panel_path: str, checkpoint: str, available_now: bool = True):
@@ -200,7 +217,7 @@ def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
     versions = _committed_versions(spark, panel_path)
     if not versions:
         return spark.createDataFrame([], "DateKey date, BusinessUnit string, event_Incident bigint, event_Observation bigint, WeekDay int")
-    latest = spark.read.parquet(_batch_dir(panel_path, versions[-1]))
+    latest = spark.read.parquet(versions[max(versions)])
     return latest.select(
         config.DAY, config.UNIT, config.INCIDENT, config.OBSERVATION, F.weekday(config.DAY).alias(config.WEEKDAY)
     )

@@ -61,6 +61,8 @@ def test_stream_tables_equal_batch_results_across_a_restart(spark, scratch):
 
 
 def test_replayed_panel_batch_is_not_counted_twice(spark, scratch):
+    # A batch written twice (a replay after a failure) leaves two attempts of
+    # the same version; the panel counts the batch once.
     path = os.path.join(scratch, "panel")
     deltas = spark.createDataFrame(
         [("West", dt.date(2018, 1, 1), 1, 0, 1), ("West", dt.date(2018, 1, 2), 0, 1, 1)],
