@@ -102,12 +102,19 @@ def ridge_subset_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 # Trial log ------------------------------------------------------------------
 
 
-def trial_log_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed trial rows of the sweep log; rejected lines are left out."""
+def logged_trials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed trial rows of the sweep log; lines that hold no trial are left out."""
     trials, _ = parse_trial_lines(flow.tune_log(spark, base_dir))
     return trials
 
 
+def trial_log_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed trial rows of the sweep log; rejected lines are written aside with their reason."""
+    trials, rejected = parse_trial_lines(flow.tune_log(spark, base_dir))
+    rejected.write.parquet(work_dir(spark, "rejected_log_lines"))
+    return trials
+
+
 def trial_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log lines that hold no trial, with the reason."""
     _, rejected = parse_trial_lines(flow.tune_log(spark, base_dir))
@@ -116,7 +123,7 @@ def trial_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sweep_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lowest and highest logged R² per unit, model and horizon."""
-    trials = trial_log_scan(spark, base_dir).where(F.col("r2").isNotNull())
+    trials = logged_trials(spark, base_dir).where(F.col("r2").isNotNull())
     return trials.groupBy("BusinessUnit", "ModelType", "PredictionBucket").agg(
         F.min("r2").alias("r2Min"), F.max("r2").alias("r2Max")
     )
@@ -124,14 +131,14 @@ def sweep_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def select_trials(spark: SparkSession, base_dir: str, unit: str = "West", score: float = 0.42) -> DataFrame:
     """Logged trials of one unit with a given score, with their predictors."""
-    trials = trial_log_scan(spark, base_dir)
+    trials = logged_trials(spark, base_dir)
     hit = (F.col("BusinessUnit") == F.lit(unit)) & (round_score("r2") == F.lit(score))
     return trials.where(hit).select("logged_at", "ModelType", "PredictionBucket", "Predictors")
 
 
 def trial_log_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append trials as log lines, then read the written log back."""
-    trials = trial_log_scan(spark, base_dir).where(F.col("r2").isNotNull())
+    trials = logged_trials(spark, base_dir).where(F.col("r2").isNotNull())
     path = work_dir(spark, "trial_log")
     append_trials(trials, path)
     written, _ = read_trial_log(spark, path)
