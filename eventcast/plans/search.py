@@ -237,3 +237,60 @@ def forest_subset_sweep(
     for t in results[1:]:
         out = out.unionByName(t)
     return out
+
+
+def shortlist(sweep: DataFrame, top: int) -> DataFrame:
+    """The ``top`` subsets per (unit, horizon) by score; ties by predictor text."""
+    from eventcast.operators.ordering import rank_within
+
+    ranked = rank_within(
+        sweep.where(F.col("r2").isNotNull()),
+        [config.UNIT, "PredictionBucket"],
+        [F.col("r2").desc(), F.array_join("Predictors", ",").asc()],
+    )
+    return ranked.where(F.col("rank") <= top).drop("rank")
+
+
+def forest_shortlist_sweep(spark: SparkSession, base_dir: str, top: int = 2) -> DataFrame:
+    """Forest CV R² for each unit and horizon's best least-squares subsets, logged per trial.
+
+    The least-squares sweep scores all 511 subsets from moments; its ``top``
+    subsets per (unit, horizon) are then scored with 50-tree forests, one
+    fit per (unit, horizon, subset, held-out fold). Each training row is
+    copied once per shortlisted subset and per model it trains, a bounded
+    number. The trials are appended to a sweep log in the log format.
+    """
+    from eventcast.config import ForestParams
+    from eventcast.operators import forest
+    from eventcast.operators.metrics import r2
+    from eventcast.plans.modelling import checkpointed
+
+    names = config.SWEEP_PREDICTORS
+    rows = checkpointed(sweep_rows(spark, base_dir))
+    arr = ", ".join(f"'{n}'" for n in names)
+    mask = F.expr(f"aggregate(transform(Predictors, n -> shiftleft(1L, array_position(array({arr}), n) - 1)), 0L, (acc, b) -> acc + b)")
+    picks = checkpointed(
+        shortlist(linear_subset_sweep(spark, base_dir), top).select(config.UNIT, "PredictionBucket", mask.alias("mask"))
+    )
+    keys = [config.UNIT, "PredictionBucket", "mask"]
+    picked = checkpointed(
+        rows.join(picks, [config.UNIT, "PredictionBucket"]).withColumn(
+            "features", F.expr("filter(features, (x, i) -> bit_get(mask, i) = 1)")
+        )
+    )
+    copies = picked.withColumn("cv_fold", F.explode(F.filter(F.sequence(F.lit(1), F.lit(3)), lambda f: f != F.col("fold"))))
+    models = forest.fit_per_group(copies, [*keys, "cv_fold"], ForestParams(num_trees=50))
+    scored = forest.predict_per_group(models, picked.withColumn("cv_fold", F.col("fold")), [*keys, "cv_fold"])
+    if scored is None:
+        return spark.createDataFrame([], SWEEP_SCHEMA)
+    per_fold = scored.groupBy(*keys, "fold").agg(r2("label", "prediction").alias("r2"))
+    trials = per_fold.groupBy(*keys).agg(F.when(F.count("r2") == 3, F.avg("r2")).alias("r2")).select(
+        config.UNIT,
+        F.lit("RandomForestRegressor").alias("ModelType"),
+        F.col("PredictionBucket").cast("int"),
+        F.expr(f"filter(array({arr}), (x, i) -> bit_get(mask, i) = 1)").alias("Predictors"),
+        "r2",
+    )
+    trials = checkpointed(trials)
+    append_trials(trials, work_dir(spark, "forest_sweep_log"))
+    return trials

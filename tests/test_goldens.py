@@ -138,3 +138,24 @@ def test_split_membership_ignores_partitioning_and_order(spark, sf001):
     sizes = one.groupBy(config.UNIT).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("side") == "test").alias("t")).collect()
     for r in sizes:
         assert r["t"] == -(-r["n"] * 2 // 10)
+
+
+def test_shortlist_takes_best_scores_per_unit_and_horizon(spark):
+    from eventcast.plans.search import shortlist
+
+    rows = [
+        ("A", 1, ["WeekDay"], 0.5),
+        ("A", 1, ["event_Incident_Rolling3"], 0.7),
+        ("A", 1, ["event_Incident_Rolling7"], 0.7),
+        ("A", 1, ["event_Incident_Rolling15"], None),
+        ("A", 2, ["WeekDay"], -0.1),
+        ("B", 1, ["WeekDay"], 0.2),
+    ]
+    df = spark.createDataFrame(rows, "BusinessUnit string, PredictionBucket int, Predictors array<string>, r2 double")
+    got = sorted((r[0], r[1], tuple(r[2])) for r in shortlist(df, 2).select("BusinessUnit", "PredictionBucket", "Predictors").collect())
+    assert got == [
+        ("A", 1, ("event_Incident_Rolling3",)),
+        ("A", 1, ("event_Incident_Rolling7",)),
+        ("A", 2, ("WeekDay",)),
+        ("B", 1, ("WeekDay",)),
+    ]
