@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast import config
-from eventcast.operators import linear
+from eventcast.config import ForestParams
+from eventcast.operators import forest, linear
 from eventcast.operators.features import rolling_features, with_feature_array
-from eventcast.operators.metrics import round_score
+from eventcast.operators.metrics import r2, round_score
+from eventcast.operators.ordering import rank_within
 from eventcast.operators.panel import active_days, daily_counts
 from eventcast.operators.splits import kfold_shuffled, train_test_split
 from eventcast.plans import flow
-from eventcast.plans.modelling import fold_moments
-from eventcast.sources.storage import work_dir
+from eventcast.plans.modelling import checkpointed, fold_moments
+from eventcast.sources.storage import path_exists, work_dir
 from eventcast.sources.trial_log import append_trials, parse_trial_lines, read_trial_log
 
 P = len(config.SWEEP_PREDICTORS)
@@ -196,11 +198,6 @@ def forest_subset_sweep(
     Trials already in the log at ``log_path`` are skipped, so a stopped sweep
     resumes where it left off. Returns the scored trials of this call.
     """
-    from eventcast.config import ForestParams
-    from eventcast.operators import forest
-    from eventcast.operators.metrics import r2
-    from eventcast.sources.storage import path_exists
-
     spark = rows.sparkSession
     params = params or ForestParams(num_trees=50)
     done = set()
@@ -214,10 +211,13 @@ def forest_subset_sweep(
     results = []
     for subset in subsets:
         idx = [names.index(n) for n in subset]
+        logged_keys = [(u, h) for (u, h, p) in done if p == tuple(subset)]
         sub = rows.withColumn("features", F.array(*[F.col("features")[i] for i in idx]))
+        if logged_keys:
+            skip = spark.createDataFrame(logged_keys, "BusinessUnit string, PredictionBucket int")
+            sub = sub.join(skip, keys, "left_anti")
         copies = sub.withColumn("cv_fold", F.explode(F.filter(F.sequence(F.lit(1), F.lit(3)), lambda f: f != F.col("fold"))))
         models = forest.fit_per_group(copies, [*keys, "cv_fold"], params)
-        models = {k: m for k, m in models.items() if (k[0], k[1], tuple(subset)) not in done}
         scored = forest.predict_per_group(models, sub.withColumn("cv_fold", F.col("fold")), [*keys, "cv_fold"])
         if scored is None:
             continue
@@ -228,7 +228,7 @@ def forest_subset_sweep(
             config.UNIT, F.lit("RandomForestRegressor").alias("ModelType"), F.col("PredictionBucket").cast("int"),
             F.array(*[F.lit(n) for n in subset]).alias("Predictors"), "r2",
         )
-        trials = trials.cache()
+        trials = checkpointed(trials)
         append_trials(trials, log_path)
         results.append(trials)
     if not results:
@@ -241,7 +241,6 @@ def forest_subset_sweep(
 
 def shortlist(sweep: DataFrame, top: int) -> DataFrame:
     """The ``top`` subsets per (unit, horizon) by score; ties by predictor text."""
-    from eventcast.operators.ordering import rank_within
 
     ranked = rank_within(
         sweep.where(F.col("r2").isNotNull()),
@@ -260,10 +259,6 @@ def forest_shortlist_sweep(spark: SparkSession, base_dir: str, top: int = 2) ->
     copied once per shortlisted subset and per model it trains, a bounded
     number. The trials are appended to a sweep log in the log format.
     """
-    from eventcast.config import ForestParams
-    from eventcast.operators import forest
-    from eventcast.operators.metrics import r2
-    from eventcast.plans.modelling import checkpointed
 
     names = config.SWEEP_PREDICTORS
     rows = checkpointed(sweep_rows(spark, base_dir))
