@@ -7,6 +7,12 @@ predictor sweeps and cutoff backtests. Every step is a DataFrame-to-DataFrame
 function, so Catalyst plans the whole chain.
 """
 
-from eventcast import config
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions sent to executors (pandas UDFs, stateful streaming
+# functions) are pickled with their code, so executors need not have the
+# package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["config"]
