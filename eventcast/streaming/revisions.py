@@ -10,7 +10,9 @@ attempt and readers use one committed attempt per batch, so a restarted
 query neither loses nor double-counts a batch, and nothing is overwritten.
 
 Current reports: the emitted winners form a change log; the table is the
-latest winner per id, deletions removed (``read_current_table``).
+latest winner per id, deletions removed (``read_current_table``);
+``compact_current_table`` folds the log into a snapshot that later reads
+start from.
 
 Daily panel: each winner change emits count deltas (minus the old winner's
 contribution, plus the new one's). Every batch folds its deltas into the
@@ -153,17 +155,11 @@ def start_current_reports(feed: DataFrame, table_path: str, checkpoint: str, ava
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained table: latest winner per report, deleted reports removed."""
-    log = spark.read.parquet(table_path).drop("batch_id", "attempt")
-    return latest_revisions(log).where(F.col("deletedDate").isNull())
-
-
-def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """Batch id -> folder of one committed attempt, for every committed batch."""
+def _committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Id -> folder of one committed attempt, for every ``<prefix>=<id>`` folder."""
     out = {}
     for name in list_dirs(spark, path):
-        if not name.startswith("batch_id="):
+        if not name.startswith(f"{prefix}="):
             continue
         attempts = sorted(
             a for a in list_dirs(spark, f"{path}/{name}") if path_exists(spark, f"{path}/{name}/{a}/_SUCCESS")
@@ -173,6 +169,47 @@ def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
     return out
 
 
+def read_current_state(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Latest winner per report (deletions included): last snapshot plus later batches."""
+    snapshots = _committed(spark, table_path, "snapshot_id")
+    batches = _committed(spark, table_path, "batch_id")
+    since = max(snapshots) if snapshots else -1
+    parts = ([snapshots[since]] if snapshots else []) + [batches[b] for b in sorted(batches) if b > since]
+    if not parts:
+        return None
+    return latest_revisions(spark.read.parquet(*parts))
+
+
+def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The maintained table: latest winner per report, deleted reports removed."""
+    state = read_current_state(spark, table_path)
+    if state is None:
+        raise FileNotFoundError(f"no committed batch under {table_path}")
+    return state.where(F.col("deletedDate").isNull())
+
+
+def compact_current_table(spark: SparkSession, table_path: str) -> int | None:
+    """Fold every committed batch into a new snapshot; returns the batch id it covers.
+
+    Readers then start from the snapshot and read only later batches. The
+    folded batch folders are left in place (a retention job may remove
+    them); the snapshot is written as a new attempt, so a failed compaction
+    leaves the table readable.
+    """
+    batches = _committed(spark, table_path, "batch_id")
+    state = read_current_state(spark, table_path)
+    if state is None or not batches:
+        return None
+    upto = max(batches)
+    state.write.parquet(f"{table_path}/snapshot_id={upto}/attempt={uuid.uuid4().hex[:12]}")
+    return upto
+
+
+def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> folder of one committed attempt, for every committed batch."""
+    return _committed(spark, path, "batch_id")
+
+
 PANEL_VERSION_SCHEMA = "BusinessUnit string, DateKey date, event_Incident long, event_Observation long, reports long"
 
 

@@ -78,3 +78,19 @@ def test_replayed_panel_batch_is_not_counted_twice(spark, scratch):
     got = revisions.read_panel(spark, path).collect()
     assert [(r["DateKey"], r["event_Incident"], r["event_Observation"]) for r in got] == [(dt.date(2018, 1, 2), 0, 1)]
     assert revisions.read_panel(spark, path).where(F.col("WeekDay") == 1).count() == 1
+
+
+def test_compaction_keeps_the_table_and_later_batches_apply(spark, scratch):
+    feed, out, ckpt = (os.path.join(scratch, n) for n in ("feed", "table", "ckpt"))
+    all_rows = spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA)
+    _write_feed(spark, feed, BATCHES[:2])
+    _run(spark, feed, out, ckpt, revisions.start_current_reports)
+    before = sorted(map(tuple, revisions.read_current_table(spark, out).collect()), key=str)
+    assert revisions.compact_current_table(spark, out) is not None
+    after = sorted(map(tuple, revisions.read_current_table(spark, out).collect()), key=str)
+    assert before == after
+    _write_feed(spark, feed, BATCHES[2:])
+    _run(spark, feed, out, ckpt, revisions.start_current_reports)
+    got = revisions.read_current_table(spark, out)
+    want = current_reports(all_rows)
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
