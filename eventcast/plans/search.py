@@ -27,6 +27,7 @@ from eventcast.sources.storage import path_exists, work_dir
 from eventcast.sources.trial_log import append_trials, parse_trial_lines, read_trial_log
 
 P = len(config.SWEEP_PREDICTORS)
+SOLVE_TASKS = 256
 SWEEP_SCHEMA = "BusinessUnit string, ModelType string, PredictionBucket int, Predictors array<string>, r2 double"
 
 
@@ -75,9 +76,10 @@ def _subset_sweep(spark: SparkSession, base_dir: str, model: str, alpha: float |
     packed = fm.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("fold", "train_m", "test_m"))).alias("folds")
     )
-    trials = packed.select(*keys, "folds", F.explode(F.sequence(F.lit(1), F.lit(2**P - 1))).alias("mask")).repartition(
-        spark.sparkContext.defaultParallelism
-    )
+    # Solves are cheap: spread them over the cores, but no wider than
+    # SOLVE_TASKS so a large cluster does not get thousands of tiny tasks.
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, SOLVE_TASKS))
+    trials = packed.select(*keys, "folds", F.explode(F.sequence(F.lit(1), F.lit(2**P - 1))).alias("mask")).repartition(tasks)
     alpha_col = F.lit(alpha).cast("double") if alpha is not None else F.lit(None).cast("double")
     scored = trials.select(
         *keys,
