@@ -219,8 +219,28 @@ def coefficient_rows(coefs: DataFrame, group_cols: list[str], names: list[str],
     )
 
 
+def _fold_matrices(tr_list, te_list, p: int, cache: dict) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Train matrix, test matrix and test SST per fold, shared by rows of one batch.
+
+    Rows of a sweep repeat the same fold moments for every subset, so the
+    matrices are built once per distinct set of folds.
+    """
+    arrays = [np.asarray(a, dtype=float) for a in (*tr_list, *te_list)]
+    key = b"".join(a.tobytes() for a in arrays)
+    hit = cache.get(key)
+    if hit is None:
+        k = len(tr_list)
+        hit = []
+        for tr, te in zip(arrays[:k], arrays[k:]):
+            st = _matrix(te, p)
+            hit.append((_matrix(tr, p), st, sst(st, p)))
+        cache[key] = hit
+    return hit
+
+
 def _cv_mean_r2_series(trains: pd.Series, tests: pd.Series, p: pd.Series, mask: pd.Series, alpha: pd.Series, k: pd.Series) -> pd.Series:
     out = []
+    cache: dict = {}
     for tr_list, te_list, pi, ki, ai, kk in zip(trains, tests, p, mask, alpha, k):
         pi = int(pi)
         a = None if ai is None or (isinstance(ai, float) and np.isnan(ai)) else float(ai)
@@ -228,14 +248,12 @@ def _cv_mean_r2_series(trains: pd.Series, tests: pd.Series, p: pd.Series, mask:
             out.append(None)
             continue
         scores = []
-        for tr, te in zip(tr_list, te_list):
-            st = _matrix(np.asarray(te, dtype=float), pi)
-            total = sst(st, pi)
-            coef = fit(_matrix(np.asarray(tr, dtype=float), pi), pi, int(ki), a)
+        for s_tr, s_te, total in _fold_matrices(tr_list, te_list, pi, cache):
+            coef = fit(s_tr, pi, int(ki), a)
             if coef is None or total == 0.0:
                 scores = None
                 break
-            scores.append(1.0 - sse(st, coef) / total)
+            scores.append(1.0 - sse(s_te, coef) / total)
         out.append(None if scores is None else float(np.mean(scores)))
     return pd.Series(out, dtype=object)
 
