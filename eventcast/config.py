@@ -84,6 +84,9 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 32
     min_instances_per_node: int = 1
+    # Forest fits submitted at once; each is a small distributed job, so a
+    # large cluster can take many more than a laptop.
+    fit_threads: int = 8
 
 
 @dataclass(frozen=True)

@@ -73,7 +73,7 @@ def fit_per_group(
     features: str = "features",
     label: str = "label",
     order_col: str = config.DAY,
-    threads: int = FIT_THREADS,
+    threads: int | None = None,
 ) -> dict[tuple, PipelineModel]:
     """One fitted forest pipeline per group key of ``df`` (features as ``array<double>``)."""
     group_cols = list(group_cols)
@@ -91,6 +91,7 @@ def fit_per_group(
 
     if not keys:
         return {}
+    threads = threads or params.fit_threads or FIT_THREADS
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(keys)))) as pool:
         models = list(pool.map(fit, keys))
     return dict(zip(keys, models))
