@@ -126,3 +126,14 @@ def test_backtest_error_summary_matches_its_rows(spark, sf001):
         assert r["n"] == len(g)
         assert r["mae"] == pytest.approx(np.abs(err).mean())
         assert r["rmse"] == pytest.approx(np.sqrt((err**2).mean()))
+
+
+def test_forest_does_not_depend_on_input_partitioning(spark, rows):
+    train = rows.where("side = 'train'")
+    test = rows.where("side = 'test'")
+    params = ForestParams(num_trees=8)
+    a = forest.predict_per_group(forest.fit_per_group(train, [config.UNIT], params), test, [config.UNIT])
+    shuffled = train.repartition(5).orderBy(F.rand(11))
+    b = forest.predict_per_group(forest.fit_per_group(shuffled, [config.UNIT], params), test, [config.UNIT])
+    key = lambda df: sorted((r[config.UNIT], r[config.DAY], r["prediction"]) for r in df.collect())
+    assert key(a) == key(b)
