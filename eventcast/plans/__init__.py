@@ -1,0 +1 @@
+"""Jobs of (spark, data folder) that compose the operators into the forecasting flows."""

@@ -1,0 +1 @@
+"""Structured Streaming upkeep of the current-report table and the daily panel."""
