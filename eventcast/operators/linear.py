@@ -193,6 +193,7 @@ fold_sse_udf = F.pandas_udf(_fold_sse_series, T.ArrayType(T.DoubleType()))
 
 
 def all_predictors_mask(p: int) -> int:
+    """Bit mask selecting all ``p`` predictors."""
     return (1 << p) - 1
 
 

@@ -129,6 +129,7 @@ panel AS (
 
 
 def full_sum_sql(measure: str, start: int, end: int, part: str = "BusinessUnit") -> str:
+    """Reference SQL for a row-frame sum that is null unless the frame is full."""
     frame = f"PARTITION BY {part} ORDER BY DateKey ROWS BETWEEN {abs(start)} {'PRECEDING' if start < 0 else 'FOLLOWING'} AND {abs(end)} {'PRECEDING' if end < 0 else 'FOLLOWING'}"
     return (
         f"CASE WHEN count(*) OVER ({frame}) = {end - start + 1} "
