@@ -46,7 +46,7 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+def row_chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Row ranges of about CHUNK_BYTES each; a longer text is a range of its own."""
     row = 0
     while row < len(bounds) - 1:
@@ -55,28 +55,41 @@ def _chunks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         row = end
 
 
+def hash_powers(bounds: np.ndarray, chunks: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base, and their inverses, for the longest of the row ranges."""
+    longest = max((int(bounds[last] - bounds[first]) for first, last in chunks), default=0)
+    return _powers(_BASE, longest + 1), _powers(_INVERSE, longest + 1)
+
+
+def word_spans(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the byte after its last; words end where their text does."""
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[bounds] = True
+    solid = np.concatenate([[False], ~_SPACE[raw], [False]])
+    starts = np.flatnonzero(solid[1:-1] & (edge[:-1] | ~solid[:-2]))
+    return starts, np.flatnonzero(solid[1:-1] & (edge[1:] | ~solid[2:])) + 1
+
+
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
+    """64-bit hash of each byte span, the same for A-Z and a-z."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[raw] * powers[: len(raw)])])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def word_hashes(
     raw: np.ndarray, bounds: np.ndarray, powers: np.ndarray, inverses: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and for each text the position of its first word (one more at the end)."""
-    if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    solid = ~_SPACE[raw]
-    edge = np.zeros(len(raw) + 1, bool)
-    edge[bounds] = True
-    starts = np.flatnonzero(solid & (edge[:-1] | np.concatenate([[True], ~solid[:-1]])))
-    ends = np.flatnonzero(solid & (edge[1:] | np.concatenate([~solid[1:], [True]]))) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[raw] * powers[: len(raw)])])
-    return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, bounds)
+    starts, ends = word_spans(raw, bounds)
+    return span_hashes(raw, starts, ends, powers, inverses), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct 64-bit hashes of its shingles."""
     factors = np.random.default_rng(11).integers(0, 2**63, width, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     raw, bounds = string_buffers(texts)
-    chunks = list(_chunks(bounds))
-    longest = max((int(bounds[last] - bounds[first]) for first, last in chunks), default=0)
-    powers, inverses = _powers(_BASE, longest + 1), _powers(_INVERSE, longest + 1)
+    chunks = list(row_chunks(bounds))
+    powers, inverses = hash_powers(bounds, chunks)
     for first, last in chunks:
         part = bounds[first : last + 1]
         words, at = word_hashes(raw[part[0] : part[-1]], part - part[0], powers, inverses)
