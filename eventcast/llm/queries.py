@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventcast.llm import ngram_join, packing, token_archive
-from eventcast.sources.storage import work_dir
+from eventcast.llm import mixing, ngram_join, packing, quality, token_archive
+from eventcast.sources.storage import materialize, work_dir
 from eventcast.sources.tables import read_table
 
 
@@ -24,3 +25,20 @@ def archived_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "token_archive")
     token_archive.write_archive(read_table(spark, data_dir, "documents"), path)
     return token_archive.read_digests(spark, path)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is taken so that the sources meet their target weights."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones.
+
+    Documents whose id has a CRC-32 of 1 modulo 3 are held out to measure accuracy on.
+    """
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 3 == 1
+    described = materialize(quality.describe(read_table(spark, data_dir, "documents")))
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    scored = quality.score(described, quality.fit(described, labels.where(~held_out)))
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
