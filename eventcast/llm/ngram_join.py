@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventcast.llm.blocks import pair_blocks
 from eventcast.llm.graph import connected_components
 from eventcast.llm.shingles import WIDTH, mix, shingle_sets
 from eventcast.sources.storage import materialize
@@ -30,7 +31,6 @@ PERCENT = 75
 BUCKET_BYTES = 8 << 20
 PREFIX = 24
 LARGEST_LIGHT = 12
-BLOCK = 2048
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -232,19 +232,6 @@ def _across(percent: int):
     return run
 
 
-def _blocks(lists: DataFrame, length: DataFrame) -> DataFrame:
-    """Deal lists longer than BLOCK to pairs of blocks, so that no task holds a whole hot list.
-
-    side tells the two blocks of a pair apart; it is -1 where all pairs within are wanted.
-    """
-    parts = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda o: F.struct(F.least(own, o).alias("x"), F.greatest(own, o).alias("y")))
-    spread = lists.join(length, "key").withColumn("own", own).withColumn("cell", F.explode(pairs))
-    side = F.when(F.col("cell.x") == F.col("cell.y"), -1).otherwise(F.col("own"))
-    return spread.select("key", "cell.x", "cell.y", side.alias("side"), "id", "n", "component")
-
-
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """(id_column, n_shingles, component_id) for every row of `docs`.
 
@@ -270,7 +257,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     member = keys.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = member.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").drop("x", "y")
-    cells = _blocks(member, mixed).join(kept.select("id", "bits"), "id")
+    cells = pair_blocks(member, mixed, ["key"]).join(kept.select("id", "bits"), "id")
     across = cells.groupBy("key", "x", "y").applyInArrow(_across(percent), "a long, b long").distinct()
     late = materialize(_verified(across, kept, percent))
     final = connected_components(links.union(copies).union(late))

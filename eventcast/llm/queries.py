@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.llm import mixing, ngram_join, packing, quality, token_archive
+from eventcast.llm import embedding_dedup, mixing, ngram_join, packing, quality, token_archive, top_inner
 from eventcast.sources.storage import materialize, work_dir
 from eventcast.sources.tables import read_table
 
@@ -42,3 +42,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
     scored = quality.score(described, quality.fit(described, labels.where(~held_out)))
     return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label grouped by a cosine of at least 0.93."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows, by exact inner product, of every fiftieth embedding."""
+    return top_inner.top_products(read_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
