@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.llm import embedding_dedup, mixing, ngram_join, packing, quality, token_archive, top_inner
+from eventcast.llm import embedding_dedup, mixing, ngram_join, packing, quality, token_archive, top_inner, url_filter
 from eventcast.sources.storage import materialize, work_dir
 from eventcast.sources.tables import read_table
 
@@ -52,3 +52,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest rows, by exact inner product, of every fiftieth embedding."""
     return top_inner.top_products(read_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
