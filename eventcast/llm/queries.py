@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventcast.llm import embedding_dedup, mixing, ngram_join, packing, quality, token_archive, top_inner, url_filter
+from eventcast.llm import (
+    embedding_dedup,
+    license_scan,
+    mixing,
+    ngram_join,
+    packing,
+    quality,
+    token_archive,
+    token_counts,
+    top_inner,
+    url_filter,
+)
 from eventcast.sources.storage import materialize, work_dir
 from eventcast.sources.tables import read_table
 
@@ -57,3 +68,13 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and tokens of every document under a unigram vocabulary of 32,000 pieces."""
+    return token_counts.token_counts(read_table(spark, data_dir, "documents"), token_counts.ranked_pieces())
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in every document."""
+    return license_scan.find_licenses(read_table(spark, data_dir, "documents"))

@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from eventcast.llm.shingles import hash_powers, row_chunks, span_hashes, string_buffers, word_spans
 
 WORD_FILE = "word_bpe_49k.json"
-BATCH_BYTES = 8 << 20
-CACHED_PARTS = 800_000
+BATCH_BYTES = 4 << 20
+CACHED_PARTS = 600_000
 
 #: Pre-tokens of the word-wise tokenizers: English endings, letter runs, single digits, the rest.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -57,7 +57,7 @@ def id_type(settings: str) -> np.dtype:
     return np.dtype("<u2" if top < 1 << 16 else "<u4")
 
 
-def _worker_state(name: str) -> dict:
+def worker_state(name: str) -> dict:
     """A dictionary that outlives the task in a reused Python worker."""
     return sys.modules.setdefault(name, ModuleType(name)).__dict__.setdefault("state", {})
 
@@ -68,7 +68,7 @@ class Encoder:
     def __init__(self, settings: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.state = _worker_state("eventcast_token_ids")
+        self.state = worker_state("eventcast_token_ids")
         if self.state.get("settings") != settings:
             self.state.clear()
             loaded = json.loads(settings)
