@@ -71,13 +71,14 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from eventcast.sources.csv import csv_writer
+
     spark = SparkSession.builder.appName(f"eventcast-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
-    writer = result.write
     if args.format == "csv":
-        writer.option("header", True).csv(args.output_dir)
+        csv_writer(result, header=True).csv(args.output_dir)
     else:
-        writer.parquet(args.output_dir)
+        result.write.parquet(args.output_dir)
     return 0
 
 

@@ -16,12 +16,6 @@ from eventcast import config
 from eventcast.functions.dates import day_literal
 
 
-def project(df: DataFrame, keep: list[str], rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Keep and order columns, then rename some."""
-    out = df.select(*keep)
-    return out.withColumnsRenamed(dict(rename)) if rename else out
-
-
 def require(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drop rows where any of ``cols`` is null; empty text counts as present."""
     return df.dropna(subset=cols)
@@ -37,21 +31,11 @@ def exclude_substring(df: DataFrame, col: str, text: str) -> DataFrame:
     return df.where(~F.coalesce(F.col(col).contains(text), F.lit(False)))
 
 
-def exclude_pattern(df: DataFrame, col: str, regex: str) -> DataFrame:
-    """Drop rows whose ``col`` matches the Java regex ``regex``; nulls are kept."""
-    return df.where(~F.coalesce(F.col(col).rlike(regex), F.lit(False)))
-
-
 def for_units(df: DataFrame, col: str, units: Iterable[str]) -> DataFrame:
     """Keep rows whose ``col`` is exactly one of ``units``."""
     return df.where(F.col(col).isin(list(units)))
 
 
-def between_dates(df: DataFrame, col: str, start, end) -> DataFrame:
-    """Keep rows with ``start <= col <= end``, both inclusive."""
-    return df.where((F.col(col) >= day_literal(start)) & (F.col(col) <= day_literal(end)))
-
-
 def fill_defaults(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:
     """Replace nulls column by column; other values are kept as they are."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in mapping.items()})

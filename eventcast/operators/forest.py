@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -74,11 +74,16 @@ def fit_per_group(
     label: str = "label",
     order_col: str = config.DAY,
     threads: int | None = None,
+    estimator: Estimator | None = None,
 ) -> dict[tuple, PipelineModel]:
-    """One fitted forest pipeline per group key of ``df`` (features as ``array<double>``)."""
+    """One fitted model per group key of ``df`` (features as ``array<double>``).
+
+    ``estimator`` is any Spark ML regressor that reads the vector column ``fv``
+    and the column ``label``; the default is the forest of ``params``.
+    """
     group_cols = list(group_cols)
     keys = group_keys(df, group_cols)
-    est = pipeline(params)
+    est = Pipeline(stages=[estimator]) if estimator else pipeline(params)
 
     def fit(key: tuple) -> PipelineModel:
         rows = (

@@ -14,6 +14,8 @@ subset has coefficient 0. A null array means the fit does not exist.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -157,7 +159,8 @@ def _solve_series(m: pd.Series, p: pd.Series, mask: pd.Series, alpha: pd.Series)
     return pd.Series(out, dtype=object)
 
 
-solve_udf = F.pandas_udf(_solve_series, T.ArrayType(T.DoubleType()))
+# Not deterministic for the optimizer, so that a filter on the result does not solve each system twice.
+solve_udf = F.pandas_udf(_solve_series, T.ArrayType(T.DoubleType())).asNondeterministic()
 
 
 def _fold_r2_series(train: pd.Series, test: pd.Series, p: pd.Series, mask: pd.Series, alpha: pd.Series) -> pd.Series:
@@ -220,43 +223,33 @@ def coefficient_rows(coefs: DataFrame, group_cols: list[str], names: list[str],
     )
 
 
-def _fold_matrices(tr_list, te_list, p: int, cache: dict) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    """Train matrix, test matrix and test SST per fold, shared by rows of one batch.
+def subset_scores(packed: DataFrame, keys: list[str], p: int, alpha: float | None, k: int) -> DataFrame:
+    """(keys, mask, r2) for every non-empty predictor subset of every group.
 
-    Rows of a sweep repeat the same fold moments for every subset, so the
-    matrices are built once per distinct set of folds.
+    ``packed`` has one row per group with its k folds' moments, ``trains`` and
+    ``tests``. A group's systems are solved in one pass where its row lies; r2
+    is the mean over the folds, null if one has no score.
     """
-    arrays = [np.asarray(a, dtype=float) for a in (*tr_list, *te_list)]
-    key = b"".join(a.tobytes() for a in arrays)
-    hit = cache.get(key)
-    if hit is None:
-        k = len(tr_list)
-        hit = []
-        for tr, te in zip(arrays[:k], arrays[k:]):
-            st = _matrix(te, p)
-            hit.append((_matrix(tr, p), st, sst(st, p)))
-        cache[key] = hit
-    return hit
-
-
-def _cv_mean_r2_series(trains: pd.Series, tests: pd.Series, p: pd.Series, mask: pd.Series, alpha: pd.Series, k: pd.Series) -> pd.Series:
-    out = []
-    cache: dict = {}
-    for tr_list, te_list, pi, ki, ai, kk in zip(trains, tests, p, mask, alpha, k):
-        pi = int(pi)
-        a = None if ai is None or (isinstance(ai, float) and np.isnan(ai)) else float(ai)
-        if tr_list is None or len(tr_list) < int(kk):
-            out.append(None)
-            continue
+    schema = T.StructType([*[packed.schema[c] for c in keys], T.StructField("mask", T.LongType()), T.StructField("r2", T.DoubleType())])
+
+    def score(folds: list[tuple], mask: int) -> float | None:
         scores = []
-        for s_tr, s_te, total in _fold_matrices(tr_list, te_list, pi, cache):
-            coef = fit(s_tr, pi, int(ki), a)
+        for train, test, total in folds:
+            coef = fit(train, p, mask, alpha)
             if coef is None or total == 0.0:
-                scores = None
-                break
-            scores.append(1.0 - sse(s_te, coef) / total)
-        out.append(None if scores is None else float(np.mean(scores)))
-    return pd.Series(out, dtype=object)
-
-
-cv_mean_r2_udf = F.pandas_udf(_cv_mean_r2_series, T.DoubleType())
+                return None
+            scores.append(1.0 - sse(test, coef) / total)
+        return float(np.mean(scores)) if len(scores) == k else None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                tests = [_matrix(np.asarray(m, dtype=float), p) for m in row["tests"]]
+                trains = [_matrix(np.asarray(m, dtype=float), p) for m in row["trains"]]
+                folds = [(a, b, sst(b, p)) for a, b in zip(trains, tests, strict=True)]
+                masks = range(1, 1 << p)
+                found = pd.DataFrame({"mask": masks, "r2": pd.Series([score(folds, m) for m in masks], dtype=object)})
+                yield found.assign(**{c: row[c] for c in keys})[[*keys, "mask", "r2"]]
+
+    tasks = packed.sparkSession.sparkContext.defaultParallelism
+    return packed.select(*keys, "trains", "tests").repartition(tasks, *keys).mapInPandas(run, schema)

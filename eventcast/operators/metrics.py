@@ -28,13 +28,13 @@ def rmse(actual: str | Column, predicted: str | Column) -> Column:
 def r2(actual: str | Column, predicted: str | Column) -> Column:
     """1 - SSE/SST aggregate, SST around the group's own mean; null if SST = 0.
 
-    ``var_pop`` is computed with a stable one-pass update, so a constant
-    label gives an exact zero and a null score.
+    A constant label is told by its bounds: merged partial variances of equal
+    values can differ from zero by rounding.
     """
     a = _c(actual).cast("double")
     sse = F.sum(F.pow(a - _c(predicted), 2))
     sst = F.count(a) * F.var_pop(a)
-    return F.lit(1.0) - F.try_divide(sse, F.when(sst != 0, sst))
+    return F.lit(1.0) - F.try_divide(sse, F.when(F.min(a) < F.max(a), sst))
 
 
 def error_summary(df: DataFrame, group_cols: list[str], actual: str, predicted: str) -> DataFrame:

@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ordered(df: DataFrame, keys: list[str | Column]) -> DataFrame:
-    """Rows sorted by ``keys`` (for output only; later steps never rely on it)."""
-    return df.orderBy(*keys)
-
-
 def head_tail(df: DataFrame, by: list[str], order: str, n: int, tag: str = "end") -> DataFrame:
     """The first and last ``n`` rows of each group in ``order``, tagged 'head' or 'tail'.
 

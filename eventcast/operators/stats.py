@@ -88,10 +88,11 @@ def pairwise_correlation(df: DataFrame, group_cols: list[str], cols: list[str])
     both = F.col("a").isNotNull() & F.col("b").isNotNull()
     xa, xb = F.when(both, F.col("a")), F.when(both, F.col("b"))
     stats = long.groupBy(*group_cols, "column_a", "column_b").agg(
-        F.count(xa).alias("n"), F.covar_pop(xa, xb).alias("c"), F.stddev_pop(xa).alias("sa"), F.stddev_pop(xb).alias("sb")
+        F.count(xa).alias("n"), F.covar_pop(xa, xb).alias("c"), F.stddev_pop(xa).alias("sa"), F.stddev_pop(xb).alias("sb"),
+        ((F.min(xa) < F.max(xa)) & (F.min(xb) < F.max(xb))).alias("varies"),
     )
     corr = F.when(
-        (F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0), F.try_divide(F.col("c"), F.col("sa") * F.col("sb"))
+        F.col("varies"), F.try_divide(F.col("c"), F.col("sa") * F.col("sb"))
     )
     return stats.select(*group_cols, "column_a", "column_b", "n", corr.alias("corr"))
 

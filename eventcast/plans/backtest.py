@@ -10,22 +10,23 @@ cutoffs already written.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventcast import config
 from eventcast.config import ForestParams
 from eventcast.operators import forest, linear
-from eventcast.operators.features import LABEL_END
+from eventcast.operators.features import LABEL_END, rolling_features
 from eventcast.operators.metrics import error_summary
 from eventcast.plans import flow
 from eventcast.plans.modelling import checkpointed
-from eventcast.sources.storage import path_exists, work_dir
+from eventcast.sources.storage import list_dirs, path_exists, work_dir
 
 P = len(config.PREDICTORS)
+BASELINE = config.rolling_name(config.INCIDENT, config.HORIZON)
 REPORT_SCHEMA = "BusinessUnit string, cutoff date, DateKey date, Rolling14Forward bigint, Prediction double, AbsoluteError double"
 
 
@@ -74,39 +75,59 @@ def report(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
     )
 
 
-def written_cutoffs(spark: SparkSession, out: str) -> set[date]:
-    """Cutoffs already present in the output folder."""
-    if not path_exists(spark, out):
-        return set()
-    try:
-        return {r[0] for r in spark.read.parquet(out).select("cutoff").distinct().collect()}
-    except AnalysisException:
-        return set()
+def written_cutoffs(spark: SparkSession, out: str) -> dict[str, str]:
+    """Cutoff -> folder of a finished attempt, for the cutoffs that are done.
+
+    Spark marks a folder when all of its files are in place, so an attempt
+    that stopped half way does not count.
+    """
+    done = {}
+    for name in list_dirs(spark, out):
+        for attempt in list_dirs(spark, f"{out}/{name}"):
+            if path_exists(spark, f"{out}/{name}/{attempt}/_SUCCESS"):
+                done[name.removeprefix("cutoff=")] = f"{out}/{name}/{attempt}"
+    return done
 
 
 def forest_backtest(rows: DataFrame, cutoffs: list[date], out: str, params: ForestParams = ForestParams()) -> DataFrame:
-    """Refit one forest per (unit, cutoff) and append each cutoff's report to ``out``."""
+    """One forest per (unit, cutoff), fitted, scored and written one cutoff at a time.
+
+    A run on an ``out`` that holds finished cutoffs fits the others only.
+    """
     spark = rows.sparkSession
     done = written_cutoffs(spark, out)
-    pending = [c for c in cutoffs if c not in done]
+    pending = [c for c in cutoffs if str(c) not in done]
     if pending:
         rows = checkpointed(rows)
-        models = forest.fit_per_group(training_pairs(rows, pending), [config.UNIT, "cutoff"], params)
-        scored_all = scoring_pairs(rows, pending)
-        for c in pending:
-            mine = {k: m for k, m in models.items() if k[1] == c}
-            scored = forest.predict_per_group(mine, scored_all.where(F.col("cutoff") == F.lit(c)), [config.UNIT, "cutoff"])
-            if scored is None:
-                continue
-            report(scored).write.mode("append").partitionBy("cutoff").parquet(out)
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.parquet(out).select(*[f.split(" ")[0] for f in REPORT_SCHEMA.split(", ")])
-
-
-def cutoff_backtest_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forest refit at each cutoff, scored on the following days."""
-    return forest_backtest(backtest_rows(spark, base_dir), cutoff_grid(), work_dir(spark, "cutoff_backtest"))
+    for c in pending:
+        models = forest.fit_per_group(training_pairs(rows, [c]), [config.UNIT, "cutoff"], params)
+        scored = forest.predict_per_group(models, scoring_pairs(rows, [c]), [config.UNIT, "cutoff"])
+        result = spark.createDataFrame([], REPORT_SCHEMA) if scored is None else report(scored)
+        done[str(c)] = f"{out}/cutoff={c}/attempt={uuid.uuid4().hex[:12]}"
+        result.write.parquet(done[str(c)])
+    wanted = [done[str(c)] for c in cutoffs]
+    return spark.read.schema(REPORT_SCHEMA).parquet(*wanted) if wanted else spark.createDataFrame([], REPORT_SCHEMA)
+
+
+def cutoff_backtest_report(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Forest refit at each cutoff, scored on the following days.
+
+    Give ``out``, a folder kept between runs, to resume a stopped run.
+    """
+    return forest_backtest(backtest_rows(spark, base_dir), cutoff_grid(), out or work_dir(spark, "cutoff_backtest"))
+
+
+def forecast_horizon_profile(spark: SparkSession, base_dir: str, longest: int = 14) -> DataFrame:
+    """Error of the cutoff forecasts by lead time: the panel rows since the cutoff, 1 to ``longest``."""
+    panel = checkpointed(rolling_features(flow.panel(spark, base_dir)).select(config.UNIT, config.DAY, BASELINE))
+    scored = cutoff_backtest_report(spark, base_dir)
+    after = scoring_pairs(panel, cutoff_grid())
+    place = F.row_number().over(Window.partitionBy(config.UNIT, "cutoff").orderBy(config.DAY))
+    near = after.withColumn("horizon", place).where(F.col("horizon") <= longest)
+    naive = F.abs(F.col("Rolling14Forward") - F.col(BASELINE))
+    return scored.join(near, [config.UNIT, "cutoff", config.DAY]).groupBy(config.UNIT, "horizon").agg(
+        F.count("*").alias("n"), F.avg("AbsoluteError").alias("mae"), F.sqrt(F.avg(F.col("AbsoluteError") ** 2)).alias("rmse"), F.avg(naive).alias("baseline_mae")
+    )
 
 
 def linear_backtest(rows: DataFrame, cutoffs: list[date]) -> DataFrame:

@@ -5,7 +5,7 @@ the parameters, builds the features once for all units, fits one forest
 per unit on its training split, scores every row from the start day
 (including each unit's unlabelled tail, the actual forecast), and writes
 the predictions as headerless CSV plus the scorecard and importances.
-Predictions are appended; each run's scorecard and importances go to a
+Predictions are appended, each row led by its run's id; each run's scorecard and importances go to a
 new ``run=<id>`` folder, so nothing already written is replaced.
 """
 
@@ -26,7 +26,6 @@ from eventcast.operators.revisions import current_reports
 from eventcast.operators.splits import kfold_shuffled, train_test_split
 from eventcast.plans import flow
 from eventcast.plans.modelling import (
-    ROLLING14,
     checkpointed,
     fit_with_folds,
     full_models,
@@ -35,9 +34,11 @@ from eventcast.plans.modelling import (
     scorecard_of,
 )
 from eventcast.plans.panels import area_panel
+from eventcast.sources.csv import csv_writer
 from eventcast.sources.storage import work_dir
 
-OBS45 = config.rolling_name(config.OBSERVATION, 45)
+REPORT_WINDOW = 45
+OBS45 = config.rolling_name(config.OBSERVATION, REPORT_WINDOW)
 PREDICTION_COLUMNS = [config.UNIT, config.DAY, "Rolling14Forward", "Prediction", OBS45]
 
 
@@ -51,11 +52,13 @@ class ForecastResult:
 
 def forecast_rows(events: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Rows from the start day with every predictor, labelled or not, with side and fold."""
-    feats = rolling_features(daily_counts(kept_reports(current_reports(events))), windows=cfg.windows, horizon=cfg.horizon)
+    # the persistence forecast and the report need these sums whatever windows the model uses
+    windows = sorted({*cfg.windows, cfg.horizon, REPORT_WINDOW})
+    feats = rolling_features(daily_counts(kept_reports(current_reports(events))), windows=windows, horizon=cfg.horizon)
     rows = design_rows(feats, cfg.predictors, start_day=cfg.start_day, require_label=False)
     rows = with_feature_array(rows, cfg.predictors).select(
         config.UNIT, config.DAY, "features", F.col(config.LABEL).cast("double").alias("label"),
-        F.col(config.LABEL).alias("Rolling14Forward"), ROLLING14, OBS45,
+        F.col(config.LABEL).alias("Rolling14Forward"), F.col(config.rolling_name(config.INCIDENT, cfg.horizon)).alias("baseline"), OBS45,
     )
     labelled = train_test_split(rows.where(F.col("label").isNotNull()), cfg.test_fraction, cfg.seed)
     train = kfold_shuffled(labelled.where("side = 'train'"), cfg.folds, cfg.seed)
@@ -81,13 +84,13 @@ def run_forecast(events: DataFrame, output_dir: str, cfg: ForecastConfig = Forec
     predictions = scored.select(
         config.UNIT, config.DAY, "Rolling14Forward", F.col("prediction").alias("Prediction"), OBS45
     )
-    predictions.write.mode("append").option("header", False).csv(f"{output_dir}/predictions")
-    oof = predict_out_of_fold(all_models, rows)
-    scorecard = scorecard_of(rows, scored.where("side = 'test'"), oof)
     run = uuid.uuid4().hex[:12]
+    csv_writer(predictions.select(F.lit(run).alias("run"), *predictions.columns), header=False).mode("append").csv(f"{output_dir}/predictions")
+    oof = predict_out_of_fold(all_models, rows)
+    scorecard = scorecard_of(rows, scored.where("side = 'test'"), oof, cfg.folds, "baseline")
     scorecard_path, importances_path = f"{output_dir}/scorecard/run={run}", f"{output_dir}/importances/run={run}"
     scorecard.write.parquet(scorecard_path)
-    importances_frame(spark, models).write.parquet(importances_path)
+    importances_frame(spark, models, cfg.predictors).write.parquet(importances_path)
     return ForecastResult(predictions, spark.read.parquet(scorecard_path), spark.read.parquet(importances_path), output_dir)
 
 

@@ -180,9 +180,9 @@ def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(config.UNIT, config.DAY, "label", "prediction")
 
 
-def importances_frame(spark: SparkSession, models) -> DataFrame:
+def importances_frame(spark: SparkSession, models, names: list[str] = config.PREDICTORS) -> DataFrame:
     """(BusinessUnit, feature, importance) rows of fitted per-unit forests."""
-    rows = forest.importance_rows(models, [config.UNIT], config.PREDICTORS)
+    rows = forest.importance_rows(models, [config.UNIT], names)
     return spark.createDataFrame(rows, "BusinessUnit string, feature string, importance double")
 
 
@@ -239,11 +239,20 @@ def out_of_fold(rows: DataFrame, params: ForestParams, k: int = 3) -> DataFrame
 
 def cross_val_r2_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-fold cross-validated forest R² per unit on its training split."""
-    oof = out_of_fold(model_rows(spark, base_dir), ForestParams())
-    if oof is None:
-        return _empty(spark, "BusinessUnit string, r2_fold1 double, r2_fold2 double, r2_fold3 double, r2_mean double")
-    scores = oof.groupBy(config.UNIT, "fold").agg(r2("label", "prediction").alias("r2"))
-    return pivot_folds(scores)
+    rows = model_rows(spark, base_dir)
+    return forest_cv_scores(rows, out_of_fold(rows, ForestParams()), 3)
+
+
+def forest_cv_scores(rows: DataFrame, oof: DataFrame | None, k: int) -> DataFrame:
+    """Every unit with training rows, its R² in each of ``k`` folds, and their mean.
+
+    A fold whose rows no model could score (a unit with a single training row) has a null R².
+    """
+    units = rows.where("side = 'train'").select(config.UNIT).distinct()
+    scores = units.select(config.UNIT, F.lit(None).cast("int").alias("fold"), F.lit(None).cast("double").alias("r2"))
+    if oof is not None:
+        scores = scores.unionByName(oof.groupBy(config.UNIT, "fold").agg(r2("label", "prediction").alias("r2")))
+    return pivot_folds(scores, k)
 
 
 def oof_forest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,11 +275,11 @@ def measured_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def scorecard_of(rows: DataFrame, test_scored: DataFrame, oof: DataFrame) -> DataFrame:
-    """Per unit: CV forest R², test size, baseline MAE and forest MAE."""
-    cv = pivot_folds(oof.groupBy(config.UNIT, "fold").agg(r2("label", "prediction").alias("r2")))
+def scorecard_of(rows: DataFrame, test_scored: DataFrame, oof: DataFrame | None, k: int = 3, baseline: str = ROLLING14) -> DataFrame:
+    """Per unit: forest R² over ``k`` folds, test size, MAE of the ``baseline`` column and of the forest."""
+    cv = forest_cv_scores(rows, oof, k)
     base = rows.where("side = 'test'").groupBy(config.UNIT).agg(
-        F.count(F.lit(1)).alias("n_test"), mae("label", F.col(ROLLING14).cast("double")).alias("baseline_mae")
+        F.count(F.lit(1)).alias("n_test"), mae("label", F.col(baseline).cast("double")).alias("baseline_mae")
     )
     model = test_scored.groupBy(config.UNIT).agg(mae("label", "prediction").alias("model_mae"))
     return cv.select(config.UNIT, F.col("r2_mean").alias("cv_r2")).join(base, config.UNIT).join(model, config.UNIT).select(
@@ -284,7 +293,7 @@ def model_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     models = fit_with_folds(rows, ForestParams())
     scored = forest.predict_per_group(full_models(models), rows.where("side = 'test'"), [config.UNIT])
     oof = predict_out_of_fold(models, rows)
-    if scored is None or oof is None:
+    if scored is None:
         return _empty(spark, "BusinessUnit string, cv_r2 double, n_test bigint, baseline_mae double, model_mae double")
     return scorecard_of(rows, scored, oof)
 

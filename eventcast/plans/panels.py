@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from eventcast import config
 from eventcast.functions.dates import parse_event_day, parse_month_first
 from eventcast.operators import cleaning, ordering, panel as P
-from eventcast.operators.joins import join_dimension
 from eventcast.operators.features import add_trailing_sums, design_matrix, rolling_features
 from eventcast.functions.windows import by_unit, forward_sum, trailing_sum
 from eventcast.plans import flow
@@ -41,6 +40,24 @@ def daily_counts_multi(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.daily_counts(flow.kept(spark, base_dir, extra_columns=[config.CLASSIFICATION]), categories=MULTI_CATEGORIES)
 
 
+def accident_pyramid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations, near misses and lesser incidents behind each recordable incident.
+
+    Per unit and month, with totals: a null month is the whole time, a null unit all units.
+    """
+    event, recordable = F.col(config.EVENT), F.coalesce(F.col(config.CLASSIFICATION) == "Recordable", F.lit(False))
+    tiers = {
+        "recordables": (event == "Incident") & recordable,
+        "other_incidents": (event == "Incident") & ~recordable,
+        "near_misses": event == "Near Miss",
+        "observations": event.isin("Observation", "Hazard ID"),
+    }
+    kept = flow.kept(spark, base_dir, extra_columns=[config.CLASSIFICATION]).withColumn("month", F.trunc(config.DAY, "month"))
+    counts = kept.cube(config.UNIT, "month").agg(*[F.count_if(c).alias(name) for name, c in tiers.items()])
+    ratios = [F.try_divide(name, "recordables").alias(f"{name}_per_recordable") for name in list(tiers)[1:]]
+    return counts.select(config.UNIT, "month", *tiers, *ratios)
+
+
 def active_days_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel days with at least one observation."""
     return P.active_days(flow.panel(spark, base_dir))
@@ -106,7 +123,7 @@ def asset_type_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = flow.kept(spark, base_dir, extra_columns=["assetId"])
     per_asset = kept.groupBy("assetId", config.DAY).agg(*P.count_values(config.EVENT, ["Incident", "Observation"]))
     dim = flow.assets(spark, base_dir).select("assetId", "assetType")
-    joined = join_dimension(per_asset, dim, "assetId", "left")
+    joined = per_asset.join(dim, "assetId", "left")
     return joined.groupBy("assetType", config.DAY).agg(
         F.sum(config.INCIDENT).alias(config.INCIDENT), F.sum(config.OBSERVATION).alias(config.OBSERVATION)
     )
@@ -117,7 +134,7 @@ def enrich_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     reports = flow.current(spark, base_dir, ["assetId"]).select("_id", "assetId")
     attrs = ["assetType", "BusinessUnit", "area", "commissionedDate"]
     dim = flow.assets(spark, base_dir).select("assetId", *[F.col(a).alias(f"asset_{a}") for a in attrs])
-    return join_dimension(reports, dim, "assetId", "left").select("_id", "assetId", *[f"asset_{a}" for a in attrs])
+    return reports.join(dim, "assetId", "left").select("_id", "assetId", *[f"asset_{a}" for a in attrs])
 
 
 def head_tail(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -216,6 +233,19 @@ DAILY_COUNTS_MULTI_SQL = "WITH " + KEPT_REPORTS_SQL + f""" SELECT DateKey, Busin
   CAST(isodow(DateKey) - 1 AS INTEGER) AS WeekDay
 FROM kept_reports GROUP BY DateKey, BusinessUnit"""
 
+ACCIDENT_PYRAMID_SQL = "WITH " + KEPT_REPORTS_SQL + """,
+tiers AS (
+  SELECT BusinessUnit, CAST(date_trunc('month', DateKey) AS DATE) AS month,
+    count(*) FILTER (WHERE event = 'Incident' AND eventClassification IS NOT DISTINCT FROM 'Recordable') AS recordables,
+    count(*) FILTER (WHERE event = 'Incident' AND eventClassification IS DISTINCT FROM 'Recordable') AS other_incidents,
+    count(*) FILTER (WHERE event = 'Near Miss') AS near_misses,
+    count(*) FILTER (WHERE event IN ('Observation', 'Hazard ID')) AS observations
+  FROM kept_reports GROUP BY CUBE (BusinessUnit, CAST(date_trunc('month', DateKey) AS DATE)))
+SELECT *, other_incidents / nullif(recordables, 0) AS other_incidents_per_recordable,
+  near_misses / nullif(recordables, 0) AS near_misses_per_recordable,
+  observations / nullif(recordables, 0) AS observations_per_recordable
+FROM tiers"""
+
 ACTIVE_DAYS_FILTER_SQL = "WITH " + DAILY_COUNTS_SQL + " SELECT * FROM panel WHERE event_Observation <> 0"
 
 DATE_BOUNDS_SQL = "WITH " + DAILY_COUNTS_SQL + " SELECT min(DateKey) AS first_day, max(DateKey) AS last_day FROM panel"

@@ -27,25 +27,9 @@ from eventcast.sources.storage import path_exists, work_dir
 from eventcast.sources.trial_log import append_trials, parse_trial_lines, read_trial_log
 
 P = len(config.SWEEP_PREDICTORS)
-SOLVE_TASKS = 256
 SWEEP_SCHEMA = "BusinessUnit string, ModelType string, PredictionBucket int, Predictors array<string>, r2 double"
 
 
-def predictor_subsets(spark: SparkSession, names: list[str] = config.SWEEP_PREDICTORS) -> DataFrame:
-    """Every non-empty subset as (mask, Predictors, size).
-
-    Generated from ``range(1, 2^p)`` with ``bit_get`` on executors; the
-    subsets keep the predictors' own order. Sort by ``size`` descending for
-    the largest-first order of a sweep.
-    """
-    return (
-        spark.range(1, 2 ** len(names))
-        .select(F.col("id").alias("mask"))
-        .withColumn("Predictors", subset_names("mask", names))
-        .withColumn("size", F.size("Predictors"))
-    )
-
-
 def subset_names(mask: str = "mask", names: list[str] = config.SWEEP_PREDICTORS) -> F.Column:
     """Predictor names whose bit is set in ``mask``, in predictor order."""
     arr = ", ".join(f"'{n}'" for n in names)
@@ -73,21 +57,9 @@ def _subset_sweep(spark: SparkSession, base_dir: str, model: str, alpha: float |
     train = sweep_rows(spark, base_dir)
     keys = [config.UNIT, "PredictionBucket"]
     fm = fold_moments(train, keys, P)
-    packed = fm.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("fold", "train_m", "test_m"))).alias("folds")
-    )
-    # Solves are cheap: spread them over the cores, but no wider than
-    # SOLVE_TASKS so a large cluster does not get thousands of tiny tasks.
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, SOLVE_TASKS))
-    trials = packed.select(*keys, "folds", F.explode(F.sequence(F.lit(1), F.lit(2**P - 1))).alias("mask")).repartition(tasks)
-    alpha_col = F.lit(alpha).cast("double") if alpha is not None else F.lit(None).cast("double")
-    scored = trials.select(
-        *keys,
-        "mask",
-        linear.cv_mean_r2_udf(
-            F.col("folds.train_m"), F.col("folds.test_m"), F.lit(P), F.col("mask"), alpha_col, F.lit(3)
-        ).alias("r2"),
-    )
+    folds = F.array_sort(F.collect_list(F.struct("fold", "train_m", "test_m")))
+    packed = fm.groupBy(*keys).agg(folds.alias("folds")).select(*keys, F.col("folds.train_m").alias("trains"), F.col("folds.test_m").alias("tests"))
+    scored = linear.subset_scores(packed, keys, P, alpha, k=3)
     return scored.select(
         config.UNIT, F.lit(model).alias("ModelType"), F.col("PredictionBucket").cast("int"), subset_names().alias("Predictors"), "r2"
     )
@@ -133,11 +105,27 @@ def sweep_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def trials_with_score(trials: DataFrame, score: float, unit: str | None = None) -> DataFrame:
+    """Trials whose rounded score is ``score``, of one unit or of all."""
+    hit = trials.where(round_score("r2") == F.lit(score))
+    return hit if unit is None else hit.where(F.col("BusinessUnit") == F.lit(unit))
+
+
 def select_trials(spark: SparkSession, base_dir: str, unit: str = "West", score: float = 0.42) -> DataFrame:
     """Logged trials of one unit with a given score, with their predictors."""
-    trials = logged_trials(spark, base_dir)
-    hit = (F.col("BusinessUnit") == F.lit(unit)) & (round_score("r2") == F.lit(score))
-    return trials.where(hit).select("logged_at", "ModelType", "PredictionBucket", "Predictors")
+    return trials_with_score(logged_trials(spark, base_dir), score, unit).select("logged_at", "ModelType", "PredictionBucket", "Predictors")
+
+
+def best_sweep_trials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictor sets with the highest logged R² per unit, model and horizon; ties are all kept.
+
+    A set is its distinct names in code point order; trials counts its log lines with that score.
+    """
+    keys = ["BusinessUnit", "ModelType", "PredictionBucket"]
+    sets = logged_trials(spark, base_dir).where("r2 is not null").withColumn("Predictors", F.array_sort(F.array_distinct("Predictors")))
+    counted = sets.groupBy(*keys, "r2", "Predictors").agg(F.count("*").alias("trials"))
+    best = counted.groupBy(*keys).agg(F.max("r2").alias("r2"))
+    return counted.join(best, [*keys, "r2"]).select(*keys, "r2", "Predictors", "trials")
 
 
 def trial_log_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +140,7 @@ def trial_log_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect over the table views) for the log jobs.
 _SWEEP_NAMES_SQL = ", ".join(f"'{n}'" for n in config.SWEEP_PREDICTORS)
 TRIALS_SQL = r"""
-lines AS (SELECT line, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM tune_log),
+lines AS (SELECT line, string_split(regexp_replace(line, '\r\z', ''), ',') AS f FROM tune_log),
 typed AS (
   SELECT f, try_strptime(f[1] || '.' || regexp_extract(f[2], '^([0-9]{3}) INFO $', 1), '%Y-%m-%d %H:%M:%S.%g') AS logged_at
   FROM lines
@@ -178,6 +166,11 @@ SELECT_TRIALS_SQL = "WITH " + TRIALS_SQL + """
 SELECT logged_at, ModelType, PredictionBucket, Predictors FROM trials
 WHERE BusinessUnit = 'West' AND round_even(r2, 2) = 0.42"""
 
+BEST_SWEEP_TRIALS_SQL = "WITH " + TRIALS_SQL + """
+, sets AS (SELECT BusinessUnit, ModelType, PredictionBucket, r2, list_sort(list_distinct(Predictors)) AS Predictors, count(*) AS trials
+  FROM trials WHERE r2 IS NOT NULL GROUP BY ALL)
+SELECT * FROM sets QUALIFY r2 = max(r2) OVER (PARTITION BY BusinessUnit, ModelType, PredictionBucket)"""
+
 TRIAL_LOG_SINK_SQL = "WITH " + TRIALS_SQL + """
 SELECT BusinessUnit, ModelType, round_even(r2, 2) AS r2, PredictionBucket, Predictors FROM trials WHERE r2 IS NOT NULL"""
 
@@ -202,22 +195,14 @@ def forest_subset_sweep(
     """
     spark = rows.sparkSession
     params = params or ForestParams(num_trees=50)
-    done = set()
-    if path_exists(spark, log_path):
-        logged, _ = read_trial_log(spark, log_path)
-        done = {
-            (r["BusinessUnit"], r["PredictionBucket"], tuple(r["Predictors"]))
-            for r in logged.where(F.col("ModelType") == "RandomForestRegressor").collect()
-        }
+    logged = read_trial_log(spark, log_path)[0].where(F.col("ModelType") == "RandomForestRegressor") if path_exists(spark, log_path) else None
     keys = [config.UNIT, "PredictionBucket"]
     results = []
     for subset in subsets:
         idx = [names.index(n) for n in subset]
-        logged_keys = [(u, h) for (u, h, p) in done if p == tuple(subset)]
         sub = rows.withColumn("features", F.array(*[F.col("features")[i] for i in idx]))
-        if logged_keys:
-            skip = spark.createDataFrame(logged_keys, "BusinessUnit string, PredictionBucket int")
-            sub = sub.join(skip, keys, "left_anti")
+        if logged is not None:
+            sub = sub.join(logged.where(F.col("Predictors") == F.array(*map(F.lit, subset))).select(*keys), keys, "left_anti")
         copies = sub.withColumn("cv_fold", F.explode(F.filter(F.sequence(F.lit(1), F.lit(3)), lambda f: f != F.col("fold"))))
         models = forest.fit_per_group(copies, [*keys, "cv_fold"], params)
         scored = forest.predict_per_group(models, sub.withColumn("cv_fold", F.col("fold")), [*keys, "cv_fold"])

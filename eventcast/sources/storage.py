@@ -2,7 +2,8 @@
 
 Jobs that write intermediate or result tables put them under the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``). Only when the session
-has none, as in local runs and tests, a fresh local folder is made and set.
+has none, as in local runs and tests, a fresh local folder is made and set;
+on a cluster, whose executors would not share it, that is an error.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventcast-"))
     return sc.getCheckpointDir()
 
@@ -52,6 +55,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """A small text file, read through Hadoop."""
+    fs, jpath = _fs(spark, path)
+    source = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a sidecar) through Hadoop."""
     fs, jpath = _fs(spark, path)

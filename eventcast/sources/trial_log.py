@@ -35,7 +35,7 @@ def parse_trial_lines(
     lines: DataFrame, line_col: str = "line", predictor_names: list[str] = config.SWEEP_PREDICTORS
 ) -> tuple[DataFrame, DataFrame]:
     """Split log lines into (trials, rejected lines with a reason)."""
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     df = lines.select(F.col(line_col).alias("raw"), text.alias("text")).withColumn("f", F.split("text", ","))
     f = F.col("f")
     names = F.array(*[F.lit(n) for n in predictor_names])

@@ -1,87 +1,66 @@
 """Streaming upkeep of the current-report table and the daily panel.
 
-Report revisions arrive on a change feed in micro-batches. A stateful
-operator keyed by report id (``applyInPandasWithState``) remembers each
-report's winning revision key in Spark's checkpointed state store and emits
-a row only when a revision beats it, so late, duplicate or lower revisions
-change nothing. Sinks use ``foreachBatch`` and write each batch to a folder
-named by its batch id; a replayed batch writes the same rows again as a new
-attempt and readers use one committed attempt per batch, so a restarted
-query neither loses nor double-counts a batch, and nothing is overwritten.
-
-Current reports: the emitted winners form a change log; the table is the
-latest winner per id, deletions removed (``read_current_table``);
-``compact_current_table`` folds the log into a snapshot that later reads
-start from.
-
-Daily panel: each winner change emits count deltas (minus the old winner's
-contribution, plus the new one's). Every batch folds its deltas into the
-previous panel version and writes the next version; the panel holds at most
-one row per unit and day, so a version is small whatever the feed volume.
+Report revisions arrive on a change feed in micro-batches. Each batch is
+reduced to its winning revision per report and merged by report id into a
+table that is split into parts by a hash of the id; only the parts that the
+batch touches are written again. A deletion stays in the table as the
+report's winner, so that a late lower revision does not bring it back, and
+readers leave it out.
+
+A batch ends with a manifest that names the current folder of every part.
+The next batch starts from it, so a batch that stopped half way is simply
+done again, one that has its manifest is not repeated, and nothing that was
+written is replaced.
+
+The daily panel comes from the same merge: the reports whose winner changed
+take their old counts out of their old day and put the new ones into the
+new day. The panel has at most one row per unit and day and is written whole.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventcast import config
 from eventcast.functions.dates import parse_day
-from eventcast.operators.revisions import latest_revisions, revision_number
-from eventcast.sources.storage import list_dirs, path_exists
-
-RANK_STATE = "rev_no long, seq long, rev string"
-PANEL_STATE = "rev_no long, seq long, rev string, unit string, day date, inc long, obs long, kept long"
-DELTA_SCHEMA = "BusinessUnit string, DateKey date, d_incident long, d_observation long, d_reports long"
+from eventcast.operators.revisions import latest_revisions
+from eventcast.sources.storage import list_dirs, materialize, path_exists, read_text_file, write_text_file
 
+PARTS = 16
+PANEL_KEYS = [config.UNIT, config.DAY]
+PANEL_COUNTS = [config.INCIDENT, config.OBSERVATION, "reports"]
+PANEL_SCHEMA = "BusinessUnit string, DateKey date, event_Incident long, event_Observation long, reports long"
+PANEL_INPUT = ["_id", "_rev", "seq", "deletedDate", config.UNIT, config.EVENT_DAY_TEXT, config.EVENT_TYPE, config.EVENT]
 
-def _best(pdf_iter: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    best = None
-    for pdf in pdf_iter:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["_rev_no", "seq", "_rev"], ascending=False, kind="mergesort").head(1)
-        if best is None or _key(top.iloc[0]) > _key(best.iloc[0]):
-            best = top
-    return best
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("_id"), F.lit(PARTS)).cast("int")
 
-def _key(row) -> tuple:
-    return (int(row["_rev_no"]), int(row["seq"]), str(row["_rev"]))
 
+def _manifest_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch={batch_id}/manifest.json"
 
-def with_rank(feed: DataFrame) -> DataFrame:
-    """The feed with its revision number, used to order revisions of a report."""
-    return feed.withColumn("_rev_no", revision_number("_rev"))
 
+def _manifest(spark: SparkSession, path: str, batch_id: int) -> dict:
+    """The manifest of the last batch up to ``batch_id`` that has one; usually the first look finds it."""
+    while batch_id >= 0:
+        if path_exists(spark, _manifest_path(path, batch_id)):
+            return json.loads(read_text_file(spark, _manifest_path(path, batch_id)))
+        batch_id -= 1
+    return {"parts": {}, "panel": None}
 
-def winner_changes(feed: DataFrame) -> DataFrame:
-    """Streaming rows of each report's new winning revision, emitted when it changes."""
-    columns = feed.columns
-    schema = feed.schema
 
-    def update(key, pdf_iter, state: GroupState):
-        best = _best(pdf_iter)
-        if best is None:
-            return
-        new = _key(best.iloc[0])
-        if state.exists and tuple(state.get) >= new:
-            return
-        state.update(new)
-        yield best[columns]
-
-    return with_rank(feed).groupBy("_id").applyInPandasWithState(
-        update, schema, RANK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def _latest(spark: SparkSession, path: str) -> dict:
+    ids = [int(n.removeprefix("batch=")) for n in list_dirs(spark, path) if n.startswith("batch=")]
+    return _manifest(spark, path, max(ids, default=-1))
 
 
-def contribution_columns(feed: DataFrame) -> DataFrame:
-    """Per revision: its panel key and whether and how it counts in the daily panel."""
+def daily_contribution(reports: DataFrame) -> DataFrame:
+    """Panel counts of the reports that the daily panel keeps."""
     day = parse_day(config.EVENT_DAY_TEXT)
     kept = (
         F.col("deletedDate").isNull()
@@ -90,171 +69,68 @@ def contribution_columns(feed: DataFrame) -> DataFrame:
         & ~F.coalesce(F.col(config.UNIT).isin(config.EXCLUDED_UNITS), F.lit(False))
         & ~F.coalesce(F.col(config.EVENT_TYPE).contains(config.EXCLUDED_EVENT_TYPE), F.lit(False))
     )
-    return with_rank(feed).select(
-        "_id", "_rev_no", "seq", "_rev",
-        F.col(config.UNIT).alias("unit"), day.alias("day"),
-        F.coalesce((F.col(config.EVENT) == "Incident").cast("long"), F.lit(0)).alias("inc"),
-        F.coalesce((F.col(config.EVENT) == "Observation").cast("long"), F.lit(0)).alias("obs"),
-        kept.cast("long").alias("kept"),
-    )
-
-
-def panel_deltas(feed: DataFrame) -> DataFrame:
-    """Streaming count deltas per (unit, day) caused by winner changes."""
-
-    def update(key, pdf_iter, state: GroupState):
-        best = _best(pdf_iter)
-        if best is None:
-            return
-        row = best.iloc[0]
-        new = _key(row)
-        out = []
-        if state.exists:
-            old = state.get
-            if tuple(old[:3]) >= new:
-                return
-            if old[7]:
-                out.append((old[3], old[4], -old[5], -old[6], -1))
-        if row["kept"]:
-            out.append((row["unit"], row["day"], int(row["inc"]), int(row["obs"]), 1))
-        state.update((*new, row["unit"], row["day"], int(row["inc"]), int(row["obs"]), int(row["kept"])))
-        if out:
-            yield pd.DataFrame(out, columns=["BusinessUnit", "DateKey", "d_incident", "d_observation", "d_reports"])
-
-    return contribution_columns(feed).groupBy("_id").applyInPandasWithState(
-        update, DELTA_SCHEMA, PANEL_STATE, "append", GroupStateTimeout.NoTimeout
+    return reports.where(kept).groupBy(config.UNIT, day.alias(config.DAY)).agg(
+        F.count_if(F.col(config.EVENT) == "Incident").alias(config.INCIDENT),
+        F.count_if(F.col(config.EVENT) == "Observation").alias(config.OBSERVATION),
+        F.count("*").alias("reports"),
     )
 
 
-def _batch_dir(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"
-
-
-def _attempt_dir(path: str, batch_id: int) -> str:
-    """A new folder for one attempt at writing a batch.
-
-    A replayed batch writes a fresh attempt next to any earlier one instead
-    of replacing it; all attempts of a batch hold the same rows, so readers
-    take any one committed attempt (or all of them where rows merge by key).
-    """
-    return f"{_batch_dir(path, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-
-
-def write_winner_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write one micro-batch of new winners as a new attempt in its batch folder."""
-    batch.write.parquet(_attempt_dir(table_path, batch_id))
-
-
-def start_current_reports(feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    """Start the query that keeps the current-report change log at ``table_path``."""
-
+def merge_batch(batch: DataFrame, batch_id: int, path: str, with_panel: bool = False) -> None:
+    """Merge one micro-batch into the table at ``path``; a batch already merged changes nothing."""
+    spark = batch.sparkSession
+    if path_exists(spark, _manifest_path(path, batch_id)):
+        return
+    manifest = _manifest(spark, path, batch_id - 1)
+    incoming = materialize(latest_revisions(batch))
+    touched = [str(r[0]) for r in incoming.select(_part()).distinct().collect()]
+    folder = f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    earlier = [manifest["parts"][p] for p in touched if p in manifest["parts"]]
+    before = spark.read.schema(batch.schema).parquet(*earlier) if earlier else spark.createDataFrame([], batch.schema)
+    if touched:
+        merged = latest_revisions(before.unionByName(incoming)).withColumn("part", _part())
+        merged.repartition("part").write.partitionBy("part").parquet(f"{folder}/reports")
+        manifest["parts"] |= {p: f"{folder}/reports/part={p}" for p in touched}
+    if with_panel and touched:
+        ids = incoming.select("_id")
+        after = spark.read.schema(batch.schema).parquet(*[manifest["parts"][p] for p in touched])
+        out = daily_contribution(before.join(ids, "_id", "left_semi")).select(*PANEL_KEYS, *[(-F.col(c)).alias(c) for c in PANEL_COUNTS])
+        panel = spark.read.schema(PANEL_SCHEMA).parquet(manifest["panel"]) if manifest["panel"] else spark.createDataFrame([], PANEL_SCHEMA)
+        changed = panel.unionByName(out).unionByName(daily_contribution(after.join(ids, "_id", "left_semi")))
+        totals = changed.groupBy(*PANEL_KEYS).agg(*[F.sum(c).alias(c) for c in PANEL_COUNTS]).where("reports > 0")
+        totals.write.parquet(f"{folder}/panel")
+        manifest["panel"] = f"{folder}/panel"
+    write_text_file(spark, _manifest_path(path, batch_id), json.dumps(manifest))
+
+
+def _start(feed: DataFrame, path: str, checkpoint: str, available_now: bool, with_panel: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_winner_batch(batch, batch_id, table_path)
+        merge_batch(batch, batch_id, path, with_panel)
 
-    writer = winner_changes(feed).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _committed(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Id -> folder of one committed attempt, for every ``<prefix>=<id>`` folder."""
-    out = {}
-    for name in list_dirs(spark, path):
-        if not name.startswith(f"{prefix}="):
-            continue
-        attempts = sorted(
-            a for a in list_dirs(spark, f"{path}/{name}") if path_exists(spark, f"{path}/{name}/{a}/_SUCCESS")
-        )
-        if attempts:
-            out[int(name.split("=", 1)[1])] = f"{path}/{name}/{attempts[0]}"
-    return out
-
-
-def read_current_state(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Latest winner per report (deletions included): last snapshot plus later batches."""
-    snapshots = _committed(spark, table_path, "snapshot_id")
-    batches = _committed(spark, table_path, "batch_id")
-    since = max(snapshots) if snapshots else -1
-    parts = ([snapshots[since]] if snapshots else []) + [batches[b] for b in sorted(batches) if b > since]
-    if not parts:
-        return None
-    return latest_revisions(spark.read.parquet(*parts))
-
-
-def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained table: latest winner per report, deleted reports removed."""
-    state = read_current_state(spark, table_path)
-    if state is None:
-        raise FileNotFoundError(f"no committed batch under {table_path}")
-    return state.where(F.col("deletedDate").isNull())
-
-
-def compact_current_table(spark: SparkSession, table_path: str) -> int | None:
-    """Fold every committed batch into a new snapshot; returns the batch id it covers.
-
-    Readers then start from the snapshot and read only later batches. The
-    folded batch folders are left in place (a retention job may remove
-    them); the snapshot is written as a new attempt, so a failed compaction
-    leaves the table readable.
-    """
-    batches = _committed(spark, table_path, "batch_id")
-    state = read_current_state(spark, table_path)
-    if state is None or not batches:
-        return None
-    upto = max(batches)
-    state.write.parquet(f"{table_path}/snapshot_id={upto}/attempt={uuid.uuid4().hex[:12]}")
-    return upto
-
-
-def _committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """Batch id -> folder of one committed attempt, for every committed batch."""
-    return _committed(spark, path, "batch_id")
-
-
-PANEL_VERSION_SCHEMA = "BusinessUnit string, DateKey date, event_Incident long, event_Observation long, reports long"
-
-
-def write_panel_version(batch: DataFrame, batch_id: int, panel_path: str) -> None:
-    """Fold one micro-batch of count deltas into the previous panel version.
-
-    The version is rebuilt from the last committed version before
-    ``batch_id``, so replaying a batch after a failure writes the same
-    version again instead of adding its deltas twice.
-    """
-    spark = batch.sparkSession
-    versions = _committed_versions(spark, panel_path)
-    earlier = sorted(v for v in versions if v < batch_id)
-    prev = (
-        spark.read.parquet(versions[earlier[-1]]) if earlier else spark.createDataFrame([], PANEL_VERSION_SCHEMA)
-    )
-    deltas = batch.select(
-        config.UNIT, config.DAY,
-        F.col("d_incident").alias(config.INCIDENT), F.col("d_observation").alias(config.OBSERVATION),
-        F.col("d_reports").alias("reports"),
-    )
-    merged = prev.unionByName(deltas).groupBy(config.UNIT, config.DAY).agg(
-        F.sum(config.INCIDENT).alias(config.INCIDENT),
-        F.sum(config.OBSERVATION).alias(config.OBSERVATION),
-        F.sum("reports").alias("reports"),
-    ).where(F.col("reports") > 0)
-    merged.write.parquet(_attempt_dir(panel_path, batch_id))
+def start_current_reports(feed: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+    """Start the query that keeps the current-report table at ``table_path``."""
+    return _start(feed, table_path, checkpoint, available_now, with_panel=False)
 
 
 def start_daily_counts(feed: DataFrame, panel_path: str, checkpoint: str, available_now: bool = True):
-    """Start the query that keeps the daily panel at ``panel_path``, one version per batch."""
+    """Start the query that keeps the daily panel at ``panel_path``."""
+    return _start(feed.select(*PANEL_INPUT), panel_path, checkpoint, available_now, with_panel=True)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_panel_version(batch, batch_id, panel_path)
 
-    writer = panel_deltas(feed).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The maintained table: latest winner per report, deleted reports left out."""
+    parts = _latest(spark, table_path)["parts"]
+    if not parts:
+        raise FileNotFoundError(f"no merged batch under {table_path}")
+    return spark.read.parquet(*parts.values()).where(F.col("deletedDate").isNull())
 
 
 def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
-    """The latest committed panel version, in the daily panel's columns."""
-    versions = _committed_versions(spark, panel_path)
-    if not versions:
-        return spark.createDataFrame([], "DateKey date, BusinessUnit string, event_Incident bigint, event_Observation bigint, WeekDay int")
-    latest = spark.read.parquet(versions[max(versions)])
-    return latest.select(
-        config.DAY, config.UNIT, config.INCIDENT, config.OBSERVATION, F.weekday(config.DAY).alias(config.WEEKDAY)
-    )
+    """The maintained panel, in the daily panel's columns."""
+    path = _latest(spark, panel_path)["panel"]
+    panel = spark.read.schema(PANEL_SCHEMA).parquet(path) if path else spark.createDataFrame([], PANEL_SCHEMA)
+    return panel.select(config.DAY, config.UNIT, config.INCIDENT, config.OBSERVATION, F.weekday(config.DAY).alias(config.WEEKDAY))

@@ -29,6 +29,8 @@ CASES = [
     (PR.current_event_reports, PR.CURRENT_EVENT_REPORTS_SQL),
     (PN.daily_counts, PN.DAILY_COUNTS_QUERY_SQL),
     (PN.daily_counts_multi, PN.DAILY_COUNTS_MULTI_SQL),
+    (PN.accident_pyramid, PN.ACCIDENT_PYRAMID_SQL),
+    (S.best_sweep_trials, S.BEST_SWEEP_TRIALS_SQL),
     (PN.active_days_filter, PN.ACTIVE_DAYS_FILTER_SQL),
     (PN.date_bounds, PN.DATE_BOUNDS_SQL),
     (PN.date_spine, PN.DATE_SPINE_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from eventcast.operators.panel import daily_counts, kept_reports
 from eventcast.operators.revisions import current_reports
@@ -60,37 +60,33 @@ def test_stream_tables_equal_batch_results_across_a_restart(spark, scratch):
         assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_replayed_panel_batch_is_not_counted_twice(spark, scratch):
-    # A batch written twice (a replay after a failure) leaves two attempts of
-    # the same version; the panel counts the batch once.
+def _days(spark, path):
+    return sorted((r["DateKey"], r["event_Incident"], r["event_Observation"]) for r in revisions.read_panel(spark, path).collect())
+
+
+def test_replayed_and_interrupted_batches_count_once(spark, scratch, monkeypatch):
     path = os.path.join(scratch, "panel")
-    deltas = spark.createDataFrame(
-        [("West", dt.date(2018, 1, 1), 1, 0, 1), ("West", dt.date(2018, 1, 2), 0, 1, 1)],
-        "BusinessUnit string, DateKey date, d_incident long, d_observation long, d_reports long",
-    )
-    revisions.write_panel_version(deltas, 0, path)
-    more = spark.createDataFrame(
-        [("West", dt.date(2018, 1, 1), -1, 0, -1)],
-        "BusinessUnit string, DateKey date, d_incident long, d_observation long, d_reports long",
-    )
-    revisions.write_panel_version(more, 1, path)
-    revisions.write_panel_version(more, 1, path)
-    got = revisions.read_panel(spark, path).collect()
-    assert [(r["DateKey"], r["event_Incident"], r["event_Observation"]) for r in got] == [(dt.date(2018, 1, 2), 0, 1)]
-    assert revisions.read_panel(spark, path).where(F.col("WeekDay") == 1).count() == 1
-
-
-def test_compaction_keeps_the_table_and_later_batches_apply(spark, scratch):
-    feed, out, ckpt = (os.path.join(scratch, n) for n in ("feed", "table", "ckpt"))
-    all_rows = spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA)
-    _write_feed(spark, feed, BATCHES[:2])
-    _run(spark, feed, out, ckpt, revisions.start_current_reports)
-    before = sorted(map(tuple, revisions.read_current_table(spark, out).collect()), key=str)
-    assert revisions.compact_current_table(spark, out) is not None
-    after = sorted(map(tuple, revisions.read_current_table(spark, out).collect()), key=str)
-    assert before == after
-    _write_feed(spark, feed, BATCHES[2:])
-    _run(spark, feed, out, ckpt, revisions.start_current_reports)
-    got = revisions.read_current_table(spark, out)
-    want = current_reports(all_rows)
-    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    batches = [spark.createDataFrame(b, SCHEMA) for b in BATCHES]
+    revisions.merge_batch(batches[0], 0, path, with_panel=True)
+    # stops after the data is written and before the batch is complete
+    with monkeypatch.context() as m:
+        m.setattr(revisions, "write_text_file", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            revisions.merge_batch(batches[1], 1, path, with_panel=True)
+    assert _days(spark, path) == [(dt.date(2018, 1, 2), 1, 0)]
+    for _ in range(2):
+        revisions.merge_batch(batches[1], 1, path, with_panel=True)
+    assert _days(spark, path) == [(dt.date(2018, 1, 1), 0, 1), (dt.date(2018, 1, 2), 1, 0)]
+    revisions.merge_batch(batches[2], 2, path, with_panel=True)
+    assert _days(spark, path) == [(dt.date(2018, 1, 2), 1, 1)]
+
+
+def test_only_touched_parts_are_written_again(spark, scratch):
+    path = os.path.join(scratch, "table")
+    many = [(f"id{i}", "1-x", i, None, "West", "2018-01-01", None, "Incident") for i in range(200)]
+    revisions.merge_batch(spark.createDataFrame(many, SCHEMA), 0, path)
+    revisions.merge_batch(spark.createDataFrame([("id7", "2-x", 900, None, "East", "2018-01-01", None, "Incident")], SCHEMA), 1, path)
+    assert len([d for d in os.listdir(next(os.path.join(path, "batch=1", a, "reports") for a in os.listdir(os.path.join(path, "batch=1")) if a.startswith("attempt"))) if d.startswith("part=")]) == 1
+    got = revisions.read_current_table(spark, path)
+    assert got.count() == 200
+    assert [r["BusinessUnit"] for r in got.where("_id = 'id7'").collect()] == ["East"]
