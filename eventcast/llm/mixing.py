@@ -80,8 +80,8 @@ def _settled(docs: DataFrame) -> DataFrame:
     SPREAD more that a hash picks. From the largest to the smallest, each passes on what it missed.
     """
     missed = docs.groupBy("key").agg(
-        F.sum(F.when(~F.col("settles"), F.col("rate") * F.col("size") - F.col("copies") * F.col("size")).otherwise(0.0)).alias("missed"),
-        F.sort_array(F.collect_list(F.when(F.col("settles"), F.struct("size", "row", "rate", "most"))), asc=False).alias("settlers"),
+        F.round(F.sum(F.when(~F.col("settles"), F.col("rate") * F.col("size") - F.col("copies") * F.col("size")).otherwise(0.0)), 3).alias("missed"),
+        F.sort_array(F.collect_list(F.when(F.col("settles"), F.struct("size", "id", "row", "rate", "most"))), asc=False).alias("settlers"),
     )
 
     def next_copies(state: Column, doc: Column) -> Column:
@@ -127,10 +127,11 @@ def mix_sources(
 
     chance = F.pmod(F.xxhash64("id", "size"), F.lit(1 << 40)) / float(1 << 40)
     rate = F.when(F.col("target") >= most * F.col("source_size"), float(most)).otherwise(most * _logistic(F.col("tilt") * F.col("size") / F.col("mean_size")))
+    rate = F.round(rate, 9)  # sums in another order must not tip a copy
     large = F.col("size") * LARGE > F.col("source_size")
     picked = F.pmod(F.xxhash64("size", "id"), F.lit(1 << 40)) / float(1 << 40) < SPREAD / F.col("source_docs")
     rated = sized.where("size > 0").join(tilted, "key").withColumns({"rate": rate, "most": F.lit(float(most)), "settles": large | picked})
-    rated = materialize(rated.withColumn("copies", F.floor(F.col("rate") + chance)).select("row", "key", "size", "rate", "most", "settles", "copies"))
+    rated = materialize(rated.withColumn("copies", F.floor(F.col("rate") + chance)).select("row", "id", "key", "size", "rate", "most", "settles", "copies"))
     copies = rated.where("not settles").select("row", "copies").union(_settled(rated))
     taken = F.coalesce("copies", F.lit(0)).cast("long")
     return sized.join(sources.select("key", "source_size", "target"), "key").join(copies, "row", "left").select(
