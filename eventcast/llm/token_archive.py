@@ -29,10 +29,12 @@ BLOCKS = "part int, block int, dictionary string, width int, first_id long, last
 
 
 def _train(docs: DataFrame, settings: str, end_id: int, kind: np.dtype) -> bytes:
-    """Dictionary from at most SAMPLE_DOCS documents, chosen by a hash of the id; empty if they are too few."""
+    """Dictionary from about SAMPLE_DOCS documents, chosen by a hash of the id; empty if they are too few."""
     import zstandard
 
-    rows = docs.select("id", F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
+    share = SAMPLE_DOCS / max(docs.select("id").count(), 1)
+    picked = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) <= share * (1 << 40))
+    rows = picked.select(F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")).limit(2 * SAMPLE_DOCS)  # repeated ids may be picked together
     ids, at = Encoder(settings).encode(pa.array([r["text"] for r in rows.collect()], pa.string()))
     samples = [np.append(ids[a:b], end_id).astype(kind).tobytes()[: SAMPLE_IDS * kind.itemsize] for a, b in zip(at[:-1], at[1:], strict=True)]
     try:
