@@ -22,6 +22,7 @@ from eventcast.sources.storage import materialize
 COSINE = 0.93
 TABLES = 10
 PROBES = 3
+CALL_ROWS = 20_000
 
 
 def rotate(rows: np.ndarray, seed: int) -> np.ndarray:
@@ -77,13 +78,26 @@ def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(cosine: float):
+    """Linked pairs within each of the cells that a task holds."""
+
     def run(table: pa.Table) -> pa.Table:
-        rows, ids, side = _matrix(table.column("vector")), table.column("id").to_numpy(), table.column("side").to_numpy()
-        norms = np.linalg.norm(rows, axis=1)
-        near = (rows @ rows.T) / norms[:, None] / norms >= cosine
-        near &= (ids[:, None] < ids) & ((side[:, None] != side) | (side < 0))
-        a, b = np.nonzero(near)
-        return pa.table([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+        vectors = table.column("vector").combine_chunks()
+        values, starts = np.array(vectors.flatten(), np.float64), np.array(vectors.offsets, np.int64)
+        starts = starts - starts[0]
+        ids, side, cell = (table.column(c).to_numpy() for c in ("id", "side", "cell"))
+        order = np.argsort(cell, kind="stable")
+        edges = np.flatnonzero(np.diff(cell[order], prepend=cell[order[0]] - 1, append=cell[order[-1]] + 1))
+        found = [np.zeros((2, 0), np.int64)]
+        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            own = order[first:last]
+            rows = values[starts[own][:, None] + np.arange(starts[own[0] + 1] - starts[own[0]])]
+            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+            i, j = np.nonzero(rows @ rows.T >= cosine)
+            i, j = own[i], own[j]
+            kept = (ids[i] < ids[j]) & ((side[i] != side[j]) | (side[i] < 0))
+            found.append(np.stack([ids[i[kept]], ids[j[kept]]]))
+        a, b = np.unique(np.concatenate(found, 1), axis=1)
+        return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
 
     return run
 
@@ -110,8 +124,11 @@ def near_duplicates(
     keys = ["label", "width", "bucket"]
     buckets = materialize(kept.select("id", "label", "width", "vector").mapInArrow(_hash, f"id long, label {dict(rows.dtypes)['label']}, width int, bucket long"))
     sizes = buckets.groupBy(*keys).agg(F.count("*").alias("members")).where("members > 1")
-    cells = pair_blocks(buckets, sizes, keys).join(kept.select("id", "vector"), "id")
-    pairs = materialize(cells.groupBy(*keys, "x", "y").applyInArrow(_compare(cosine), "a long, b long").distinct())
+    # many small buckets share a task's call
+    calls = 1 + (sizes.agg(F.sum("members")).first()[0] or 0) // CALL_ROWS
+    cells = pair_blocks(buckets, sizes, keys).select("id", "side", F.xxhash64(*keys, "x", "y").alias("cell"))
+    cells = cells.withColumn("call", F.pmod("cell", F.lit(calls))).join(kept.select("id", "vector"), "id")
+    pairs = materialize(cells.groupBy("call").applyInArrow(_compare(cosine), "a long, b long").distinct())
 
     groups = connected_components(pairs)
     weights = kept.select("id", "copies")
