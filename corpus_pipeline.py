@@ -29,10 +29,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def repeat_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources meet their target weights."""
+    """Repeat or drop documents so that the sources meet their target weights.
+
+    Rows that repeat an id, or have none, are taken as often as the one of them that is taken most.
+    """
     taken = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    copies = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    copies = taken.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"])).select(*(docs[c] for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

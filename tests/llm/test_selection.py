@@ -103,3 +103,11 @@ def test_pipeline_stages(spark, sf0001):
             kept = stage(spark, kept, sf0001)
             assert name == "packing" or kept.columns == docs.columns
         kept.collect()
+
+
+def test_mix_keeps_documents_without_an_id(spark, sf0001):
+    docs = spark.createDataFrame([(None, "a b c", None), (1, "d e f", None)], "doc_id long, text string, source string")
+    kept = corpus_pipeline.repeat_by_source(spark, docs, sf0001)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {None, 1}
+    assert kept.count() == 3
