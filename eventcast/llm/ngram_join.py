@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from eventcast.llm.blocks import pair_blocks
 from eventcast.llm.graph import connected_components
 from eventcast.llm.shingles import WIDTH, mix, shingle_sets
+from eventcast.llm.token_ids import text_batches
 from eventcast.sources.storage import materialize
 
 PERCENT = 75
 BUCKET_BYTES = 8 << 20
+CHUNK_BYTES = 32 << 20
 PREFIX = 24
 LARGEST_LIGHT = 12
 
@@ -42,37 +44,52 @@ def _unplaned(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(2, -1).T.copy().view("<u2").ravel()
 
 
+def _repeats(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each code occurs more than once, and the place of one occurrence of each that does."""
+    order = np.argsort(codes)
+    first, last, twice = np.ones((3, len(codes)), bool)
+    first[1:] = codes[order[1:]] != codes[order[:-1]]
+    last[:-1] = first[1:]
+    twice[order] = ~(first & last)
+    return twice, order[first & ~last]
+
+
 def _deal(buckets: int, width: int):
-    """Send each text's shingle codes to their buckets; ids and set sizes travel as one row a chunk."""
+    """Send each text's shingle codes to their buckets; ids and set sizes travel as one row a chunk.
+
+    Codes that several texts of a chunk hold are counted here and sent once for all of them, owned
+    by the place after the last text, so that a passage found everywhere doesn't fill its bucket.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1 << 15):
-                part = batch.slice(start, 1 << 15)
-                chunk = TaskContext.get().partitionId() << 32 | at
-                at += 1
-                sets = list(shingle_sets(part.column(1), width))
-                sizes = np.array([len(s) for s in sets], np.int32)
-                codes = np.concatenate(sets)
-                owner = np.repeat(np.arange(len(sets)), sizes)
-                bucket = ((codes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                low = codes.astype(np.uint32)[order]
-                owner = owner[order]
-                rows = [b for b in range(buckets) if ends[b + 1] > ends[b]]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([-1 - chunk, *rows], pa.int64()),
-                        pa.array([chunk] * (len(rows) + 1), pa.int64()),
-                        pa.array([None, *(low[ends[b] : ends[b + 1]].tobytes() for b in rows)], pa.binary()),
-                        pa.array([None, *(_planes(np.diff(owner[ends[b] : ends[b + 1]], prepend=0)) for b in rows)], pa.binary()),
-                        pa.array([part.column(0).to_pylist(), *[None] * len(rows)], pa.list_(pa.int64())),
-                        pa.array([sizes.tolist(), *[None] * len(rows)], pa.list_(pa.int32())),
-                    ],
-                    ["bucket", "chunk", "codes", "owners", "ids", "sizes"],
-                )
+        for at, part in enumerate(text_batches(batches, size=CHUNK_BYTES)):
+            chunk = TaskContext.get().partitionId() << 32 | at
+            sets = list(shingle_sets(part.column(1), width))
+            sizes = np.array([len(s) for s in sets], np.int32)
+            codes = np.concatenate(sets)
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            twice, ones = _repeats(codes)
+            shared = np.bincount(owner[twice], minlength=len(sets))
+            codes = np.concatenate([codes[~twice], codes[ones]])
+            owner = np.concatenate([owner[~twice], np.full(len(ones), len(sets))])
+            bucket = ((codes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            low = codes.astype(np.uint32)[order]
+            owner = owner[order]
+            rows = [b for b in range(buckets) if ends[b + 1] > ends[b]]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([-1 - chunk, *rows], pa.int64()),
+                    pa.array([chunk] * (len(rows) + 1), pa.int64()),
+                    pa.array([None, *(low[ends[b] : ends[b + 1]].tobytes() for b in rows)], pa.binary()),
+                    pa.array([None, *(_planes(np.diff(owner[ends[b] : ends[b + 1]], prepend=0)) for b in rows)], pa.binary()),
+                    pa.array([part.column(0).to_pylist(), *[None] * len(rows)], pa.list_(pa.int64())),
+                    pa.array([sizes.tolist(), *[None] * len(rows)], pa.list_(pa.int32())),
+                    pa.array([shared.tolist(), *[None] * len(rows)], pa.list_(pa.int32())),
+                ],
+                ["bucket", "chunk", "codes", "owners", "ids", "sizes", "shared"],
+            )
 
     return run
 
@@ -80,30 +97,25 @@ def _deal(buckets: int, width: int):
 def _shared(table: pa.Table) -> pa.Table:
     """For one bucket: per chunk, the owners of codes that occur more than once."""
     if table.column("codes").null_count:
-        return table.select(["chunk", "owners", "ids", "sizes"])
+        return table.select(["chunk", "owners", "ids", "sizes", "shared"])
     parts = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("codes")]
-    codes = np.concatenate(parts)
-    order = np.argsort(codes)
-    same = codes[order[1:]] == codes[order[:-1]]
-    twice = np.zeros(len(codes), bool)
-    twice[order[1:][same]] = True
-    twice[order[:-1][same]] = True
+    twice, _ = _repeats(np.concatenate(parts))
     out, at = [], 0
     for gaps, part in zip(table.column("owners"), parts, strict=True):
         owner = np.cumsum(_unplaned(gaps.as_py()), dtype=np.int64)[twice[at : at + len(part)]]
         out.append(_planes(np.diff(owner, prepend=0)))
         at += len(part)
-    nothing = pa.nulls(len(out))
-    return pa.table([table.column("chunk"), pa.array(out, pa.binary()), nothing.cast(pa.list_(pa.int64())), nothing.cast(pa.list_(pa.int32()))], ["chunk", "owners", "ids", "sizes"])
+    nothing = [pa.nulls(len(out), pa.list_(t)) for t in (pa.int64(), pa.int32(), pa.int32())]
+    return pa.table([table.column("chunk"), pa.array(out, pa.binary()), *nothing], ["chunk", "owners", "ids", "sizes", "shared"])
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
     """For one chunk: every text's id, set size and number of shingles that others have too."""
     head = next(i for i, x in enumerate(table.column("ids").is_valid()) if x.as_py())
-    ids, sizes = table.column("ids")[head].values, table.column("sizes")[head].values
-    shared = np.zeros(len(ids), np.int64)
+    ids, sizes, shared = (table.column(c)[head].values for c in ("ids", "sizes", "shared"))
+    shared = shared.to_numpy().astype(np.int64)
     for owners in table.column("owners").drop_null():
-        shared += np.bincount(np.cumsum(_unplaned(owners.as_py()), dtype=np.int64), minlength=len(ids))
+        shared += np.bincount(np.cumsum(_unplaned(owners.as_py()), dtype=np.int64), minlength=len(ids) + 1)[:-1]
     return pa.table([ids, sizes.cast(pa.int64()), pa.array(shared)], ["id", "n_shingles", "shared"])
 
 
@@ -112,9 +124,9 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = docs.mapInArrow(
         _deal(1 + size // BUCKET_BYTES, width),
-        "bucket long, chunk long, codes binary, owners binary, ids array<long>, sizes array<int>",
+        "bucket long, chunk long, codes binary, owners binary, ids array<long>, sizes array<int>, shared array<int>",
     )
-    shared = dealt.groupBy("bucket").applyInArrow(_shared, "chunk long, owners binary, ids array<long>, sizes array<int>")
+    shared = dealt.groupBy("bucket").applyInArrow(_shared, "chunk long, owners binary, ids array<long>, sizes array<int>, shared array<int>")
     return shared.groupBy("chunk").applyInArrow(_count_shared, "id long, n_shingles long, shared long")
 
 
@@ -127,7 +139,7 @@ def _bitmap(codes: np.ndarray) -> bytes:
 
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches):
             sets = list(shingle_sets(batch.column(1), width))
             totals = [(int(s.sum()), int(mix(s).sum())) for s in sets]
             yield pa.RecordBatch.from_arrays(

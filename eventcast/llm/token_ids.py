@@ -24,6 +24,7 @@ from eventcast.llm.shingles import hash_powers, row_chunks, span_hashes, string_
 
 WORD_FILE = "word_bpe_49k.json"
 BATCH_BYTES = 4 << 20
+BATCH_ROWS = 1 << 15
 CACHED_PARTS = 600_000
 
 #: Pre-tokens of the word-wise tokenizers: English endings, letter runs, single digits, the rest.
@@ -160,13 +161,13 @@ def _part_spans(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return begin, edges[np.searchsorted(edges, begin, "right")]
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """Slices of about BATCH_BYTES of text each, so that memory doesn't follow the batch's row count."""
+def text_batches(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of about `size` bytes of text and at most BATCH_ROWS rows, whatever a batch holds."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
         row = 0
         while row < batch.num_rows:
             done = sizes[row - 1] if row else 0
-            end = max(row + 1, int(np.searchsorted(sizes, done + BATCH_BYTES, "right")))
+            end = min(row + BATCH_ROWS, max(row + 1, int(np.searchsorted(sizes, done + size, "right"))))
             yield batch.slice(row, end - row)
             row = end

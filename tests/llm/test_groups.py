@@ -68,6 +68,7 @@ def test_light_sets_share_a_listed_subset():
 
 def test_near_copies_of_nothing(spark):
     assert ngram_join.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert ngram_join.near_copies(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")).count() == 2
     rows = ngram_join.near_copies(spark.createDataFrame([(1, "a b c d e f")] * 3 + [(None, "a b c d e f")], "doc_id long, text string")).collect()
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in rows) == [("1", "1")] * 3 + [("None", "None")]
 
