@@ -1,10 +1,8 @@
 """Finding of license notices in whole texts.
 
-Texts are cut into overlapping windows: each sentence or line, and each two neighbours together,
-so that a notice broken over two is found as well. The least BANDS hashes of a window's word pairs
-retrieve the notices that have one of them among their own; the share of the notice's word pairs
-that the window holds confirms it. Each of the least hashes of both is shared with a chance equal
-to their similarity, so a window with a similarity of 0.5 is missed with a chance of 0.5 ** BANDS.
+A notice is a word of granting ("licensed", "under", "License:") that the name of a license follows
+in the same sentence. Texts are searched as a whole, and any white space or punctuation may stand
+between two words, so a notice is found within a longer sentence and over several lines as well.
 """
 
 from __future__ import annotations
@@ -14,60 +12,42 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: license -> notice, as authors put it at the end of a text
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
+VERSION = r"(?:version |v\W*)?"
+PUBLISHED = r"(?:as published by the Free Software Foundation (?:either |only )?)?"
+#: license -> regular expression of its names; a space stands for all that can be between two words
+NAMES = {
+    "Apache-2.0": rf"Apache (?:Software )?(?:Lic\w+ )?{VERSION}2\b(?!\.[1-9])",
+    "MIT": r"(?:MIT|Expat) Lic\w+|(?<=(?:licen[sc]ed under|licen[sc]ed under the|licen[sc]e|identifier|\bor|/)\W{0,4})(?-i:MIT)\b(?!-\w)",
+    "GPL-3.0": rf"(?:GNU (?!Lesser|Library|Affero)\w+ Public Lic\w+ (?:GPL )?|(?:GNU )?\bGPL\W*){PUBLISHED}{VERSION}3\b|version 3 of the GNU (?:General Public Lic|GPL)",
+    "CC-BY-NC-4.0": rf"(?:CC|Creative ?Commons(?: org licenses)?) (?:BY|Attribution) (?:NC|Non\W?Commercial) (?:Lic\w+ )?{VERSION}4\b",
+    "CC-BY-4.0": rf"(?:CC|Creative ?Commons(?: org licenses)?) (?:BY|Attribution) (?:Lic\w+ )?{VERSION}4\b",
+    "CC-BY-SA-4.0": rf"(?:CC|Creative ?Commons(?: org licenses)?) (?:BY|Attribution) (?:SA|Share\W?Alike) (?:Lic\w+ )?{VERSION}4\b",
+    "MPL-2.0": rf"(?:Mozilla Public Lic\w+|\bMPL) {VERSION}2\b(?!\.[1-9])",
+    "BSD-3-Clause": r"BSD style lic\w+|BSD 3 Clause|(?:3 Clause|New|Modified|Revised) BSD",
 }
-BANDS = 8
-CONTAINED = 0.75
-LEAST_SIMILARITY = 0.5
-BREAKS = r"[\r\n]+|(?<=[.!?])[ \t]+"
-BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+#: a word of granting or a heading, and the rest of the sentence up to the name
+HEADING = r"licen[sc]e(?=[#*=\t\x20]{0,9}[\r\n])(?<=(?:^|[\r\n])[#*=\t\x20]{0,9}licen[sc]e)"
+GRANT = rf"\b(?:under|licen[sc]ed|released|distributed|governed by|subject to|(?:licen[sc]e|identifier)(?=\s{{0,9}}:)|{HEADING})"
+GAP = r"(?:[^\w.!?]++|[.](?=\w)){1,3}+"
+SENTENCE = rf"{GAP}(?:\w++{GAP}){{0,20}}?"
 
 
-def _pairs(texts: Column) -> Column:
-    """For each lower-case text, the distinct hashes of its neighbouring words, without punctuation."""
-    words = F.transform(texts, lambda t: F.split(t, BETWEEN_WORDS))
-    return F.transform(words, lambda w: F.array_distinct(F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b))))
+def _pattern(names: str) -> str:
+    return "(?i)" + f"{GRANT}{SENTENCE}(?:{names})".replace(" ", r"\W+")
 
 
-def _least(pairs: Column) -> Column:
-    return F.slice(F.sort_array(pairs), 1, BANDS)
+def find_licenses(docs: DataFrame, names: Mapping[str, str] = NAMES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """For every row: id_column and licenses, the sorted names of the licenses that its text grants.
 
-
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For every row: id_column and licenses, the sorted names of the notices found in its text.
-
-    A notice counts where a sentence, a line or two neighbouring ones hold CONTAINED of its word
-    pairs and it makes up at least LEAST_SIMILARITY of them. Null, empty and other texts have an
-    empty list. Rows that repeat an id share their findings. Other columns are ignored.
+    Null, empty and other texts have an empty list. Every row is searched on its own, so repeated
+    and null ids keep their rows and findings. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    listed = spark.createDataFrame(list(notices.items()), "license string, notice string").withColumn("wanted", _pairs(F.array(F.lower("notice")))[0])
-    known = listed.select("license", "wanted", _least(F.col("wanted")).alias("least")).collect()  # one row for each notice
-    shortest, longest = min(len(r["wanted"]) for r in known), max(len(r["wanted"]) for r in known)
-
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    # exploding an array of one keeps the pairs from being computed again for each use
-    parts = rows.select("id", F.explode(F.array(_pairs(F.split(F.lower("text"), BREAKS)))).alias("parts"))
-    both = F.zip_with("parts", F.slice("parts", 2, F.greatest(F.size("parts"), F.lit(1))), F.array_union)
-    fits = F.filter(F.concat("parts", both), lambda w: F.size(w).between(int(CONTAINED * shortest), int(longest / LEAST_SIMILARITY)))
-    windows = parts.select("id", F.explode(fits).alias("pairs"))
-    bands = F.array(*map(F.lit, sorted({h for r in known for h in r["least"]})))
-    retrieved = windows.where(F.arrays_overlap(_least(F.col("pairs")), bands))
+    text = F.col(text_column).cast("string")
 
-    def confirmed(r) -> Column:
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, r["wanted"]))))
-        return F.when((shared >= CONTAINED * len(r["wanted"])) & (shared >= LEAST_SIMILARITY * F.size("pairs")), r["license"])
+    def named(license: str) -> Column:
+        return F.when(text.rlike(_pattern(names[license])), license)
 
-    names = F.array_compact(F.array(*map(confirmed, known)))
-    matches = retrieved.select("id", F.explode(names).alias("license")).groupBy("id").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
+    found = F.array_compact(F.array(*map(named, sorted(names))))
     none = F.expr("cast(array() as array<string>)")
-    return rows.select("id").join(matches, "id", "left").select(F.col("id").alias(id_column), F.coalesce("licenses", none).alias("licenses"))
+    any_name = text.rlike(_pattern("|".join(names.values())))
+    return docs.select(F.col(id_column), F.when(any_name, found).otherwise(none).alias("licenses"))

@@ -82,15 +82,41 @@ def test_trees_learn_from_labelled_urls(spark):
     assert (got[400], got[401]) == ("allow", "block")
 
 
-def test_license_notices(spark):
-    notices = license_scan.NOTICES
-    texts = [f"Some words here.\n{n}\nAnd more of them." for n in notices.values()]
-    texts += ["Released under the\nMIT License.", "A license is needed to drive. It was released under pressure.", None, "", "word " * 20000]
+# made up for the test, as authors put them at the end of a text
+NOTICES = {
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "MIT": "Released under the MIT License.",
+    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
+}
+
+
+def licenses(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, parts string")
     got = {r["doc_id"]: r["licenses"] for r in license_scan.find_licenses(docs).collect()}
-    for i, name in enumerate(notices):
-        assert name in got[i]
-    assert [got[i] for i in range(len(notices), len(texts))] == [["MIT"], [], [], [], []]
+    return [got[i] for i in range(len(texts))]
+
+
+def test_license_notices(spark):
+    texts = [f"Some words here.\n{n}\nAnd more of them." for n in NOTICES.values()]
+    texts += ["Released under the\nMIT License.", "A license is needed to drive. It was released under pressure.", None, "", "word " * 20000]
+    assert licenses(spark, texts) == [[name] for name in NOTICES] + [["MIT"], [], [], [], []]
+
+
+def test_license_notices_in_long_sentences_and_over_lines(spark):
+    texts = {
+        "This project and its documentation are released under the MIT License.": ["MIT"],
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.': ["Apache-2.0"],
+        "# This work is\n# licensed under the GNU General\n# Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the Apache License, Version 2.0 or (at your option) the MIT License.": ["Apache-2.0", "MIT"],
+        "## License\n\nMIT\n": ["MIT"],
+        "Licensed" + " " * 100000 + "under" + "." * 100000 + "the MIT License": [],
+    }
+    assert licenses(spark, texts) == list(texts.values())
 
 
 def test_pipeline_stages(spark, sf0001):
