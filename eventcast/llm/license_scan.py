@@ -3,11 +3,19 @@
 A notice is a word of granting ("licensed", "under", "License:") that the name of a license follows
 in the same sentence. Texts are searched as a whole, and any white space or punctuation may stand
 between two words, so a notice is found within a longer sentence and over several lines as well.
+
+The licenses themselves lie in the folder licenses/, without the parts that others share word for
+word, such as disclaimers and examples of notices. Any RUN words in a row that only one of them has
+tell that a text holds it, whole or in part. Of each STEP such runs the one with the longest first
+word is looked up, since few words of other texts begin one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections import Counter
+from collections.abc import Callable, Mapping
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,24 +38,63 @@ HEADING = r"licen[sc]e(?=[#*=\t\x20]{0,9}[\r\n])(?<=(?:^|[\r\n])[#*=\t\x20]{0,9}
 GRANT = rf"\b(?:under|licen[sc]ed|released|distributed|governed by|subject to|(?:licen[sc]e|identifier)(?=\s{{0,9}}:)|{HEADING})"
 GAP = r"(?:[^\w.!?]++|[.](?=\w)){1,3}+"
 SENTENCE = rf"{GAP}(?:\w++{GAP}){{0,20}}?"
+RESERVED = "All-Rights-Reserved"
+RESERVING = r"(?i)\b(?:all rights (?:are )?reserved|alle rechte vorbehalten|tous droits r\S+s|todos los derechos reservados)\b".replace(" ", r"\W+")
+RUN = 12
+STEP = 8
+
+
+def license_texts() -> dict[str, str]:
+    """license -> its own text."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+
+
+def _runs(texts: Mapping[str, str]) -> dict[str, list[str]]:
+    """For each license, runs of words that no other has."""
+    words = {name: re.findall("[a-z0-9]+", text.lower()) for name, text in texts.items()}
+    runs = {name: [w[i : i + RUN] for i in range(len(w) - RUN + 1)] for name, w in words.items()}
+    held = Counter(run for found in runs.values() for run in {" ".join(r) for r in found})
+    own = {name: [r for r in found if held[" ".join(r)] == 1] for name, found in runs.items()}
+    return {name: [" ".join(max(r[i : i + STEP], key=lambda run: len(run[0]))) for i in range(0, len(r), STEP)] for name, r in own.items()}
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _pattern(names: str) -> str:
     return "(?i)" + f"{GRANT}{SENTENCE}(?:{names})".replace(" ", r"\W+")
 
 
-def find_licenses(docs: DataFrame, names: Mapping[str, str] = NAMES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For every row: id_column and licenses, the sorted names of the licenses that its text grants.
+def find_licenses(
+    docs: DataFrame,
+    names: Mapping[str, str] = NAMES,
+    texts: Mapping[str, str] | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """For every row: id_column and licenses, the sorted names of the licenses found in its text.
 
-    Null, empty and other texts have an empty list. Every row is searched on its own, so repeated
-    and null ids keep their rows and findings. Other columns are ignored.
+    These are the licenses that it grants by name, those whose own text it holds in whole or in
+    part (`texts`, license_texts() by default), and RESERVED where it reserves all rights. Null,
+    empty and other texts have an empty list. Every row is searched on its own, so repeated and
+    null ids keep their rows and findings. Other columns are ignored.
     """
     text = F.col(text_column).cast("string")
+    none = F.expr("cast(array() as array<string>)")
+    runs = _runs(license_texts() if texts is None else texts)
+    first = sorted({run.split()[0] for found in runs.values() for run in found})
 
-    def named(license: str) -> Column:
-        return F.when(text.rlike(_pattern(names[license])), license)
+    def of(license: str, found: Column) -> Column:
+        return F.when(F.arrays_overlap(found, F.split(F.lit("\n".join(runs[license])), "\n")), license)
+
+    def held(words: Column) -> Column:
+        starting = F.transform(words, lambda word, i: F.when(word.isin(first), F.array_join(F.slice(words, i + 1, RUN), " ")))
+        return _with(F.array_compact(starting), lambda found: F.when(F.size(found) > 0, F.array(*(of(n, found) for n in runs))).otherwise(none))
 
-    found = F.array_compact(F.array(*map(named, sorted(names))))
-    none = F.expr("cast(array() as array<string>)")
     any_name = text.rlike(_pattern("|".join(names.values())))
-    return docs.select(F.col(id_column), F.when(any_name, found).otherwise(none).alias("licenses"))
+    named = F.when(any_name, F.array(*(F.when(text.rlike(_pattern(names[n])), n) for n in names))).otherwise(none)
+    reserved = F.array(F.when(text.rlike(RESERVING), RESERVED))
+    found = F.concat(named, _with(F.split(F.lower(text), "[^a-z0-9]+"), held), reserved)
+    return docs.select(F.col(id_column), F.coalesce(F.array_sort(F.array_distinct(F.array_compact(found))), none).alias("licenses"))

@@ -119,6 +119,14 @@ def test_license_notices_in_long_sentences_and_over_lines(spark):
     assert licenses(spark, texts) == list(texts.values())
 
 
+def test_license_texts_and_reserved_rights(spark):
+    texts = license_scan.license_texts()
+    assert licenses(spark, [t.replace("All rights reserved.", "") for t in texts.values()]) == [[name] for name in texts]
+    middle = " ".join(texts["GPL-3.0"].split()[2000:2100])
+    commented = "\n".join(f" * {line}" for line in texts["MIT"].splitlines())
+    assert licenses(spark, [middle, commented, "© A. Writer. All rights\nreserved."]) == [["GPL-3.0"], ["MIT"], ["All-Rights-Reserved"]]
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert corpus_pipeline.run(spark, sf0001).count() > 0
