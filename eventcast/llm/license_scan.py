@@ -22,20 +22,46 @@ from pyspark.sql import functions as F
 
 VERSION = r"(?:version |v\W*)?"
 PUBLISHED = r"(?:as published by the Free Software Foundation (?:either |only )?)?"
+
+def _number(version: str) -> str:
+    """Matches "4.0" and "4" for 4.0, but not the start of another version."""
+    major, minor = version.split(".")
+    return rf"{major}\b(?!\.[1-9])" if minor == "0" else rf"{major}\.{minor}\b"
+
+
+def _gnu(kind: str, short: str, version: str | None) -> str:
+    """Names of a GNU license; without a version those that tell none."""
+    name = rf"GNU {kind}Public Lic\w++(?: (?:{short})\b)?+|{short}"
+    if version:
+        return rf"(?:{name})[^\w.!?]*{PUBLISHED}{VERSION}{_number(version)}|version {_number(version)} (?:or later )?of the (?:{name})\b(?! into a single)"
+    return rf"(?<!\d\W{{1,4}}of\W{{1,4}}the\W{{1,4}}(?:GNU\W{{1,4}})?)(?:{name})\b(?! with none of)(?![^\w.!?]*{PUBLISHED}{VERSION}\d)"
+
+
+def _commons(parts: str, version: str) -> str:
+    return rf"(?:CC|Creative ?Commons(?: org licen[sc]es)?) (?:BY|Attribution) {parts}(?:Lic\w+ )?{VERSION}{_number(version)}"
+
+
+GNU = {
+    "GPL": (r"(?!Lesser|Library|Affero)\w+ ", r"(?<!(?:Lesser|Library|Affero)\W{1,4})\bGPL", ("1.0", "2.0", "3.0", None)),
+    "LGPL": ("(?:Lesser|Library) General ", r"\bLGPL|\b(?:Lesser|Library) GPL", ("2.0", "2.1", "3.0", None)),
+    "AGPL": ("Affero General ", r"\bAGPL|\bAffero GPL", ("3.0", None)),
+}
+NC, SA, ND = r"(?:NC|Non\W?Commercial) ", r"(?:SA|Share\W?Alike) ", r"(?:ND|No\W?Deriv\w*) "
+COMMONS = {"BY": "", "BY-SA": SA, "BY-ND": ND, "BY-NC": NC, "BY-NC-SA": NC + SA, "BY-NC-ND": NC + ND}
 #: license -> regular expression of its names; a space stands for all that can be between two words
 NAMES = {
-    "Apache-2.0": rf"Apache (?:Software )?(?:Lic\w+ )?{VERSION}2\b(?!\.[1-9])",
+    "Apache-2.0": rf"Apache (?:Software )?(?:Lic\w+ )?{VERSION}{_number('2.0')}",
     "MIT": r"(?:MIT|Expat) Lic\w+|(?<=(?:licen[sc]ed under|licen[sc]ed under the|licen[sc]e|identifier|\bor|/)\W{0,4})(?-i:MIT)\b(?!-\w)",
-    "GPL-3.0": rf"(?:GNU (?!Lesser|Library|Affero)\w+ Public Lic\w+ (?:GPL )?|(?:GNU )?\bGPL\W*){PUBLISHED}{VERSION}3\b|version 3 of the GNU (?:General Public Lic|GPL)",
-    "CC-BY-NC-4.0": rf"(?:CC|Creative ?Commons(?: org licenses)?) (?:BY|Attribution) (?:NC|Non\W?Commercial) (?:Lic\w+ )?{VERSION}4\b",
-    "CC-BY-4.0": rf"(?:CC|Creative ?Commons(?: org licenses)?) (?:BY|Attribution) (?:Lic\w+ )?{VERSION}4\b",
-    "CC-BY-SA-4.0": rf"(?:CC|Creative ?Commons(?: org licenses)?) (?:BY|Attribution) (?:SA|Share\W?Alike) (?:Lic\w+ )?{VERSION}4\b",
-    "MPL-2.0": rf"(?:Mozilla Public Lic\w+|\bMPL) {VERSION}2\b(?!\.[1-9])",
+    "MPL-1.1": rf"(?:Mozilla Public Lic\w+|\bMPL) {VERSION}{_number('1.1')}",
+    "MPL-2.0": rf"(?:Mozilla Public Lic\w+|\bMPL) {VERSION}{_number('2.0')}",
+    "BSD-2-Clause": r"BSD 2 Clause|(?:2 Clause|Simplified) BSD",
     "BSD-3-Clause": r"BSD style lic\w+|BSD 3 Clause|(?:3 Clause|New|Modified|Revised) BSD",
+    **{f"{name}-{v}" if v else name: _gnu(kind, short, v) for name, (kind, short, versions) in GNU.items() for v in versions},
+    **{f"CC-{kind}-{v}": _commons(parts, v) for kind, parts in COMMONS.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
 }
 #: a word of granting or a heading, and the rest of the sentence up to the name
 HEADING = r"licen[sc]e(?=[#*=\t\x20]{0,9}[\r\n])(?<=(?:^|[\r\n])[#*=\t\x20]{0,9}licen[sc]e)"
-GRANT = rf"\b(?:under|licen[sc]ed|released|distributed|governed by|subject to|(?:licen[sc]e|identifier)(?=\s{{0,9}}:)|{HEADING})"
+GRANT = rf"\b(?:under|licen[sc]ed|released(?! version)|distributed|governed by|subject to|(?:licen[sc]e|identifier)(?=\s{{0,9}}:)|{HEADING})"
 GAP = r"(?:[^\w.!?]++|[.](?=\w)){1,3}+"
 SENTENCE = rf"{GAP}(?:\w++{GAP}){{0,20}}?"
 RESERVED = "All-Rights-Reserved"

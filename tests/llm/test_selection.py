@@ -119,6 +119,25 @@ def test_license_notices_in_long_sentences_and_over_lines(spark):
     assert licenses(spark, texts) == list(texts.values())
 
 
+def test_related_licenses_are_told_apart(spark):
+    header = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY-ND 3.0.": ["CC-BY-ND-3.0"],
+        "under a Creative Commons Attribution-ShareAlike 2.5 Generic License": ["CC-BY-SA-2.5"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        "Released under version 2 of the GNU General Public License.": ["GPL-2.0"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "Distributed under GPLv3.": ["GPL-3.0"],
+        header.format("General Public License", 2): ["GPL-2.0"],
+        header.format("Lesser General Public License", 2.1): ["LGPL-2.1"],
+    }
+    assert licenses(spark, texts) == list(texts.values())
+
+
 def test_license_texts_and_reserved_rights(spark):
     texts = license_scan.license_texts()
     assert licenses(spark, [t.replace("All rights reserved.", "") for t in texts.values()]) == [[name] for name in texts]
