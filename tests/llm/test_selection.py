@@ -146,6 +146,12 @@ def test_license_texts_and_reserved_rights(spark):
     assert licenses(spark, [middle, commented, "© A. Writer. All rights\nreserved."]) == [["GPL-3.0"], ["MIT"], ["All-Rights-Reserved"]]
 
 
+def test_licenses_of_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "Released under the MIT License."), (None, "x"), (1, "x")], "doc_id long, text string")
+    got = [(r["doc_id"], r["licenses"]) for r in license_scan.find_licenses(docs).collect()]
+    assert sorted(got, key=str) == [(1, []), (None, ["MIT"]), (None, [])]
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert corpus_pipeline.run(spark, sf0001).count() > 0
