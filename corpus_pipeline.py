@@ -6,7 +6,7 @@ writes each stage's result as Parquet and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventcast.llm import mixing, ngram_join, packing, quality
@@ -14,18 +14,40 @@ from eventcast.sources.storage import materialize, work_dir
 from eventcast.sources.tables import read_table
 
 
+def row_key() -> Column:
+    """The same for rows with the same id and text only, and never null."""
+    return F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull())
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the classifier, learned from the labelled ones, finds poor."""
-    described = materialize(quality.describe(docs))
-    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    poor = quality.score(described, quality.fit(described, labels)).where("score < 0.5").select(F.col("id").alias("doc_id"))
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the classifier, learned from the labelled ones, finds poor.
+
+    Each row is judged by its own text, also where rows repeat an id or have none.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    described = materialize(quality.describe(keyed, "row_key"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    labels = keyed.select("doc_id", F.col("row_key").alias("id")).distinct().join(labels, "doc_id").select("id", "label")
+    poor = quality.score(described, quality.fit(described, labels)).where("score < 0.5").select(F.col("id").alias("row_key"))
+    return keyed.join(poor, "row_key", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = ngram_join.near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows with the same id and text one is kept; rows without an id come last in their group.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    rows = materialize(keyed.groupBy("row_key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("rows")))
+    groups = ngram_join.near_copies(keyed, "row_key").where("row_key <> component_id").select("row_key", "component_id").distinct()
+    member = materialize(rows.join(groups, "row_key", "left").withColumn("component_id", F.coalesce("component_id", "row_key")))
+    best = member.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("best"))
+    kept = best.select("best.row_key")
+    dropped = member.join(kept, "row_key", "left_anti").select("row_key")
+    repeated = member.where("rows > 1").select("row_key")
+    single = keyed.join(dropped.union(repeated), "row_key", "left_anti")
+    one = keyed.join(repeated.join(kept, "row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.select(docs.columns).union(one.select(docs.columns))
 
 
 def repeat_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -170,3 +170,22 @@ def test_mix_keeps_documents_without_an_id(spark, sf0001):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {None, 1}
     assert kept.count() == 3
+
+
+def test_near_copies_of_rows_that_repeat_or_lack_an_id(spark, sf0001):
+    text, other = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    docs = spark.createDataFrame([(7, text), (7, text), (3, text), (None, text), (None, other), (None, other), (3, "c d e f g h")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, sf0001)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, text), (None, other), (3, "c d e f g h")], key=str)
+
+
+def test_quality_judges_each_row_by_its_own_text(spark, sf0001):
+    table = spark.read.parquet(f"{sf0001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_good(spark, table, sf0001).collect()}
+    rows = table.join(labels, "doc_id").orderBy("doc_id").select("doc_id", "text", "quality").collect()
+    good = next(r["text"] for r in rows if r["quality"] == 1 and r["doc_id"] in kept)
+    poor = next(r["text"] for r in rows if r["quality"] == 0 and r["doc_id"] not in kept)
+    added = spark.createDataFrame([(None, good), (None, poor), (-1, good), (-1, poor)], "doc_id long, text string")
+    got = corpus_pipeline.keep_good(spark, table.select("doc_id", "text").union(added), sf0001).where("doc_id is null or doc_id = -1")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(None, good), (-1, good)], key=str)
