@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventcast.llm import (
     embedding_dedup,
     license_scan,
+    lm_score,
     mixing,
     ngram_join,
     packing,
@@ -16,6 +17,7 @@ from eventcast.llm import (
     token_counts,
     top_inner,
     url_filter,
+    whitening,
 )
 from eventcast.sources.storage import materialize, work_dir
 from eventcast.sources.tables import read_table
@@ -78,3 +80,19 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in every document."""
     return license_scan.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from four fifths of them.
+
+    Documents whose id has a CRC-32 of 1 modulo 5 are held out to measure the model on.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = lm_score.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return white.withColumns({"deviation": F.col("deviation").cast("long"), "n": F.col("n").cast("long"), "component": F.col("component").cast("int")})
