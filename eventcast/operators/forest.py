@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventcast import config
@@ -36,6 +36,14 @@ def _key_filter(group_cols: Sequence[str], key: tuple):
     return cond
 
 
+def in_groups(group_cols: Sequence[str], keys: Sequence[tuple]) -> Column:
+    """Whether a row belongs to one of the groups ``keys``; never null."""
+    found = F.lit(False)
+    for key in keys:
+        found = found | F.coalesce(_key_filter(group_cols, key), F.lit(False))
+    return found
+
+
 def group_keys(df: DataFrame, group_cols: Sequence[str]) -> list[tuple]:
     """Distinct group keys, sorted (a list as long as the number of groups)."""
     rows = df.select(*group_cols).distinct().collect()

@@ -79,6 +79,11 @@ def design(spark: SparkSession, base_dir: str, extra: list[str] | None = None, l
     return design_matrix(features(spark, base_dir, label_end=label_end), extra=extra)
 
 
+def split(features: DataFrame) -> DataFrame:
+    """Model rows of a feature table with their 'train' or 'test' side."""
+    return train_test_split(design_matrix(features))
+
+
 def split_design(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Model rows with their 'train' or 'test' side."""
     return train_test_split(design(spark, base_dir, extra=extra))

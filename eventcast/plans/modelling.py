@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from eventcast import config
 from eventcast.config import ForestParams
-from eventcast.operators import forest, linear, ordering
+from eventcast.operators import forest, likelihood, linear, ordering
+from eventcast.operators.features import design_rows, with_feature_array
 from eventcast.operators.metrics import error_summary, mae, r2
+from eventcast.operators.regressors import MomentRegressor, Regressor, SparkRegressor, cross_val_score
 from eventcast.operators.splits import kfold_contiguous as contiguous_folds
 from eventcast.operators.splits import kfold_shuffled as shuffled_folds
 from eventcast.plans import flow
@@ -159,6 +161,51 @@ def cross_val_rmse(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     )
 
 
+# Counts ---------------------------------------------------------------------
+
+
+def poisson_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected incidents over the next 14 panel rows, by a Poisson regression per unit.
+
+    Fitted on the training split; predicts every row with all predictors, labelled or not.
+    """
+    features = checkpointed(flow.features(spark, base_dir))
+    train = flow.split(features).where("side = 'train'")
+    coefs = likelihood.fit(train, [config.UNIT], P, "poisson")
+    rows = with_feature_array(design_rows(features, config.PREDICTORS, require_label=False), config.PREDICTORS)
+    return rows.join(coefs, config.UNIT).select(
+        config.UNIT, config.DAY, F.col(config.LABEL).alias("Rolling14Forward"), F.exp(linear.predict("features", "coef")).alias("Prediction")
+    )
+
+
+# Any regressor --------------------------------------------------------------
+
+REGRESSORS: dict[str, tuple[str, Regressor]] = {
+    "r2_forest": ("RandomForestRegressor", SparkRegressor()),
+    "r2_linear": ("LinearRegression", MomentRegressor(P)),
+    "r2_ridge": ("Ridge", MomentRegressor(P, RIDGE_ALPHA)),
+}
+
+
+def select_regressor(rows: DataFrame, regressors: dict[str, tuple[str, Regressor]], k: int = 3) -> DataFrame:
+    """Cross-validated R² of each regressor per unit, and the name of the best.
+
+    Of equal scores the first regressor's wins; ``best_model`` is null where no score exists.
+    """
+    scores = rows.select(config.UNIT).distinct()
+    for column, (_, regressor) in regressors.items():
+        scores = scores.join(cross_val_score(rows, regressor, k).withColumnRenamed("score", column), config.UNIT, "left")
+    best, top = F.lit(None).cast("string"), F.greatest(*regressors)
+    for column, (name, _) in reversed(regressors.items()):
+        best = F.when(F.col(column) == top, F.lit(name)).otherwise(best)
+    return scores.withColumn("best_model", best)
+
+
+def regressor_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forest, least squares and ridge compared per unit on the folds of its training rows."""
+    return select_regressor(checkpointed(flow.training_folds(spark, base_dir)), REGRESSORS)
+
+
 # Forests --------------------------------------------------------------------
 
 

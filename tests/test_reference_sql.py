@@ -7,6 +7,7 @@ import os
 import pytest
 from helpers import assert_same, duck
 
+from eventcast.plans import hindsight as H
 from eventcast.plans import modelling as M
 from eventcast.plans import panels as PN
 from eventcast.plans import preparation as PR
@@ -14,6 +15,7 @@ from eventcast.plans import profiles as PF
 from eventcast.plans import search as S
 
 CASES = [
+    (H.report_history, H.REPORT_HISTORY_SQL),
     (PR.require_not_null, PR.REQUIRE_NOT_NULL_SQL),
     (PR.exclude_values, PR.EXCLUDE_VALUES_SQL),
     (PR.exclude_pattern, PR.EXCLUDE_PATTERN_SQL),
