@@ -1,7 +1,7 @@
 """Poisson and logistic regressions per group by maximum likelihood, from sums.
 
 Each round solves a weighted least-squares problem whose sums are one grouped aggregate, so the rows
-never leave their partitions. Where the likelihood only grows towards infinite coefficients, as with
+never leave their partitions and the driver holds a few hundred numbers per group. Where the likelihood only grows towards infinite coefficients, as with
 separable data, the rounds keep moving some row's prediction by about the same amount; such groups
 have no fit. Where a finite maximum exists, the moves vanish within a few rounds.
 """
@@ -9,7 +9,6 @@ have no fit. Where a finite maximum exists, the moves vanish within a few rounds
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,23 +36,17 @@ FAMILIES = {
 }
 
 
-def _solve(left: pd.Series, right: pd.Series) -> pd.Series:
-    out = []
-    for a, b in zip(left, right, strict=True):
-        k = len(b)
-        matrix = np.zeros((k, k))
-        matrix[np.triu_indices(k)] = a
-        matrix += np.triu(matrix, 1).T
-        scale = np.sqrt(np.diag(matrix))
-        if not np.all(np.isfinite(matrix)) or not np.all(np.isfinite(b)) or np.any(scale <= 0):
-            out.append(None)
-            continue
-        scaled = matrix / np.outer(scale, scale)
-        out.append(None if np.linalg.cond(scaled) > 1e15 else (np.linalg.solve(scaled, b / scale) / scale).tolist())
-    return pd.Series(out, dtype=object)
-
-
-solve_udf = F.pandas_udf(_solve, T.ArrayType(T.DoubleType())).asNondeterministic()
+def _solve(left: list[float], right: list[float]) -> list[float] | None:
+    """Solution of the symmetric system with the upper triangle ``left``; None if it is singular."""
+    b = np.array(right)
+    matrix = np.zeros((len(b), len(b)))
+    matrix[np.triu_indices(len(b))] = left
+    matrix += np.triu(matrix, 1).T
+    scale = np.sqrt(np.diag(matrix))
+    if not np.isfinite(matrix).all() or not np.isfinite(b).all() or np.any(scale <= 0):
+        return None
+    scaled = matrix / np.outer(scale, scale)
+    return None if np.linalg.cond(scaled) > 1e15 else (np.linalg.solve(scaled, b / scale) / scale).tolist()
 
 
 def fit(
@@ -71,7 +64,10 @@ def fit(
     used = materialize(rows.where(n > 0).select(*group_cols, F.col(features).alias("x"), y.alias("y"), n.alias("n")))
     squares = linear.grouped_moments(used, group_cols, p, "x", "y")
     regular = squares.where(linear.solve(F.col("moments"), p).isNotNull()).select(*group_cols)
-    state = materialize(regular.withColumns({"coef": F.lit(None).cast("array<double>"), "last": F.lit(None).cast("array<double>"), "moved": F.lit(None).cast("double")}))
+    keys = [f for f in used.schema.fields if f.name in group_cols]
+    schema = T.StructType([*keys, T.StructField("coef", T.ArrayType(T.DoubleType())), T.StructField("last", T.ArrayType(T.DoubleType()))])
+    names = [f.name for f in keys]
+    open_fits, fits = [(*r, None, None) for r in regular.select(*names).collect()], []
 
     z = [F.lit(1.0)] + [F.col("x")[i] for i in range(p)]
     eta = F.coalesce(linear.predict("x", "coef"), link(F.col("y"), F.col("n")))
@@ -80,9 +76,13 @@ def fit(
     left = F.array(*[F.sum(F.col("w") * z[i] * z[j]) for i in range(p + 1) for j in range(i, p + 1)])
     right = F.array(*[F.sum(z[i] * (F.col("w") * F.col("eta") + F.col("y") - F.col("mean"))) for i in range(p + 1)])
     for _ in range(ROUNDS):
-        weighed = used.join(state.drop("moved"), group_cols).withColumn("eta", eta).withColumns({"mean": mean, "w": weight})
-        sums = weighed.groupBy(*group_cols).agg(F.first("coef").alias("last"), move.alias("moved"), left.alias("left"), right.alias("right"))
-        state = materialize(sums.select(*group_cols, solve_udf("left", "right").alias("coef"), "last", "moved").where("coef is not null"))
-        if not state.where(F.col("moved").isNull() | (F.col("moved") > STILL)).limit(1).count():
+        if not open_fits:
             break
-    return state.where(F.col("moved") <= STILL).select(*group_cols, "coef")
+        # the driver has just held these few numbers per group, so they fit in each task too
+        state = F.broadcast(used.sparkSession.createDataFrame(open_fits, schema))
+        weighed = used.join(state, names).withColumn("eta", eta).withColumns({"mean": mean, "w": weight})
+        sums = weighed.groupBy(*names).agg(F.first("coef").alias("coef"), move.alias("moved"), left.alias("left"), right.alias("right")).collect()
+        fits += [(*(r[k] for k in names), r["coef"], None) for r in sums if r["moved"] is not None and r["moved"] <= STILL]
+        moving = [(r, _solve(r["left"], r["right"])) for r in sums if r["moved"] is None or r["moved"] > STILL]
+        open_fits = [(*(r[k] for k in names), coef, r["coef"]) for r, coef in moving if coef]
+    return used.sparkSession.createDataFrame(fits, schema).drop("last")

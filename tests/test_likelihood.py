@@ -32,10 +32,12 @@ def test_fits_match_newton_and_separable_groups_have_none(spark):
     rows = [("good", a.tolist(), int(c), int(t), int(w)) for a, c, t, w in zip(x, counts, tries, wins)]
     rows += [("separable", a.tolist(), int(a[0] > 0) * 2, 1, int(a[0] > 0)) for a in x]
     rows += [("never", a.tolist(), 0, 1, 0) for a in x] + [("dependent", [float(a[0]), 2 * float(a[0])], int(c), 1, i % 2) for i, (a, c) in enumerate(zip(x, counts))]
+    # the count is nought wherever the second predictor is set, so its coefficient has no limit
+    rows += [("unbounded", [float(a[0]), float(i % 4 == 0)], 0 if i % 4 == 0 else int(c), 1, i % 2) for i, (a, c) in enumerate(zip(x, counts))]
     rows += [("short", [1.0, 2.0], 1, 1, 1)] * 2
     data = spark.createDataFrame(rows, "g string, features array<double>, label long, tries long, wins long")
     got = {r["g"]: r["coef"] for r in likelihood.fit(data, ["g"], 2, "poisson").collect()}
-    assert list(got) == ["good"]
+    assert sorted(got) == ["good", "separable"]
     np.testing.assert_allclose(got["good"], newton(x, counts, "poisson"), rtol=1e-7)
     got = {r["g"]: r["coef"] for r in likelihood.fit(data, ["g"], 2, "logistic", label="wins", trials="tries").collect()}
     assert list(got) == ["good"]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 
+from eventcast.operators.features import rolling_features
 from eventcast.operators.panel import daily_counts, kept_reports
 from eventcast.operators.revisions import current_reports
 from eventcast.streaming import revisions
@@ -81,12 +83,49 @@ def test_replayed_and_interrupted_batches_count_once(spark, scratch, monkeypatch
     assert _days(spark, path) == [(dt.date(2018, 1, 2), 1, 1)]
 
 
-def test_only_touched_parts_are_written_again(spark, scratch):
+def _table_rows(spark, path, name):
+    return sum(spark.read.parquet(os.path.join(path, name, a, "reports")).count() for a in os.listdir(os.path.join(path, name)) if a.startswith("attempt"))
+
+
+def test_a_batch_writes_what_it_holds_until_the_files_are_merged(spark, scratch):
     path = os.path.join(scratch, "table")
     many = [(f"id{i}", "1-x", i, None, "West", "2018-01-01", None, "Incident") for i in range(200)]
     revisions.merge_batch(spark.createDataFrame(many, SCHEMA), 0, path)
-    revisions.merge_batch(spark.createDataFrame([("id7", "2-x", 900, None, "East", "2018-01-01", None, "Incident")], SCHEMA), 1, path)
-    assert len([d for d in os.listdir(next(os.path.join(path, "batch=1", a, "reports") for a in os.listdir(os.path.join(path, "batch=1")) if a.startswith("attempt"))) if d.startswith("part=")]) == 1
-    got = revisions.read_current_table(spark, path)
-    assert got.count() == 200
-    assert [r["BusinessUnit"] for r in got.where("_id = 'id7'").collect()] == ["East"]
+    for batch in range(1, 4):
+        changed = [(f"id{i}", f"{batch + 1}-x", 900 + batch, None, "East", "2018-01-01", None, "Incident") for i in range(20)]
+        revisions.merge_batch(spark.createDataFrame(changed, SCHEMA), batch, path)
+        assert _table_rows(spark, path, f"batch={batch}") == (20 if batch < 3 else 200)
+        got = revisions.read_current_table(spark, path)
+        assert got.count() == 200
+        assert {r["_rev"] for r in got.where("BusinessUnit = 'East'").collect()} == {f"{batch + 1}-x"}
+
+
+def _reports(rng, n, days):
+    day = [str(dt.date(2018, 1, 1) + dt.timedelta(int(d))) for d in rng.integers(0, days, n)]
+    return [(f"r{i}", "1-x", i, None, "West" if i % 3 else "East", day[i], None, "Incident" if i % 2 else "Observation") for i in range(n)]
+
+
+def test_features_follow_late_revised_and_deleted_reports(spark, scratch):
+    rng = np.random.default_rng(12)
+    rows = _reports(rng, 500, 150)
+    edits = [
+        [("r1", "2-x", 1001, None, "West", "2018-03-01", None, "Observation"), ("r9", "2-x", 1002, dt.datetime(2018, 9, 1), *rows[9][4:])],
+        # a day before all others, a day that loses all of its reports, and an old revision once more
+        [("new", "1-x", 1003, None, "West", "2017-12-01", None, "Incident"), ("r1", "1-x", 1, *rows[1][3:])]
+        + [(r[0], "3-x", 2000 + r[2], dt.datetime(2018, 9, 1), *r[4:]) for r in rows if r[5] == rows[4][5]],
+    ]
+    path, done = os.path.join(scratch, "features"), []
+    for batch, new in enumerate([rows, *edits]):
+        done += new
+        revisions.merge_batch(spark.createDataFrame(new, SCHEMA), batch, path, with_panel=True, with_features=True)
+        want = rolling_features(daily_counts(kept_reports(current_reports(spark.createDataFrame(done, SCHEMA)))))
+        got = revisions.read_features(spark, path).select(*want.columns)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_rows_out_of_reach_stay_untouched(spark):
+    days = [dt.date(2018, 1, 1) + dt.timedelta(2 * i) for i in range(200)]
+    panel = spark.createDataFrame([("A", d, 1, 2, 0) for d in days], "BusinessUnit string, DateKey date, event_Incident long, event_Observation long, WeekDay int")
+    for changed, low, high in ((days[100], 86, 145), (days[100] + dt.timedelta(1), 87, 145)):
+        got = revisions.reached_rows(panel, spark.createDataFrame([("A", changed)], "BusinessUnit string, DateKey date"))
+        assert sorted(r["DateKey"] for r in got.collect()) == days[low : high + 1]
