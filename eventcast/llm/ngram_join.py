@@ -7,7 +7,7 @@
    that a partner must share; heavy ones enter the inverted lists of their first shingles in hash
    order. The boundary is the largest size at which listing subsets costs no more than scanning.
 4. Each key's members are checked against one of them. Where a key still joins several groups,
-   the pairs across groups are narrowed by bitmaps and checked on the full sets.
+   its full sets are compared across groups until they are joined; only joining links leave the task.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ BUCKET_BYTES = 8 << 20
 CHUNK_BYTES = 32 << 20
 PREFIX = 24
 LARGEST_LIGHT = 12
+BLOCK_SHINGLES = 256
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -130,13 +131,6 @@ def _profile(docs: DataFrame, width: int) -> DataFrame:
     return shared.groupBy("chunk").applyInArrow(_count_shared, "id long, n_shingles long, shared long")
 
 
-def _bitmap(codes: np.ndarray) -> bytes:
-    """At least eight bits a shingle, one set for each; the number of bits is a power of two."""
-    bits = np.zeros(max(64, 1 << (8 * len(codes) - 1).bit_length()), bool)
-    bits[(codes & np.uint64(len(bits) - 1)).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
-
-
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -148,9 +142,8 @@ def _sets(width: int):
                     pa.array([len(s) for s in sets], pa.int32()),
                     pa.array([x.to_bytes(8) + y.to_bytes(8) for x, y in totals], pa.binary()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    pa.array([_bitmap(s) for s in sets], pa.binary()),
                 ],
-                ["id", "n", "digest", "codes", "bits"],
+                ["id", "n", "digest", "codes"],
             )
 
     return run
@@ -217,29 +210,41 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * union).select("a", "b")
 
 
-def _across(percent: int):
-    """Pairs of one key that lie in different groups and may reach the threshold by their bitmaps."""
+def _shared_bits(codes: list[np.ndarray]) -> np.ndarray:
+    """For each set, one bit for every code that several of the sets hold."""
+    _, place, count = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    column = np.cumsum(count > 1) - 1
+    owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
+    several = count[place] > 1
+    bits = np.zeros((len(codes), max(1, -(-int((count > 1).sum()) // 64)) * 8), np.uint8)
+    at = column[place[several]]
+    np.bitwise_or.at(bits, (owner[several], at >> 3), (1 << (at & 7)).astype(np.uint8))
+    return bits.view(np.uint64)
+
+
+def _joining(percent: int):
+    """Links of one cell that join two groups: fewer than it has members, however many pairs reach the threshold.
+
+    Sets are compared in full, but only with sets of groups that no earlier link has joined to theirs.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("n")
-        ids, n, group, side = (table.column(c).to_numpy() for c in ("id", "n", "component", "side"))
-        bits = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("bits")]
-        width = np.array([len(x) for x in bits])
+        ids, n, group, side = (table.column(c).to_numpy().copy() for c in ("id", "n", "component", "side"))
+        n = n.astype(np.int64)
+        bits = _shared_bits([c.values.to_numpy() for c in table.column("codes")])
         found = []
-        for w in np.unique(width):
-            own = np.flatnonzero(width == w)
-            near = np.flatnonzero((width == w) | (width == 2 * w))
-            maps = np.stack([np.bitwise_or.reduce(bits[i].reshape(-1, w), 0) for i in near])
-            for i in own:
-                ok = (near > i) & (group[near] != group[i]) & (100 * n[i] >= percent * n[near]) & ((side[near] != side[i]) | (side[i] < 0))
-                other, theirs = near[ok], maps[ok]
-                only_i = np.bitwise_count(bits[i] & ~theirs).sum(1, dtype=np.int64)
-                only_o = np.bitwise_count(theirs & ~bits[i]).sum(1, dtype=np.int64)
-                common = np.minimum(n[i] - only_i, n[other] - only_o)
-                hit = other[(100 + percent) * common >= percent * (n[i] + n[other].astype(np.int64))]
-                found.append(np.stack([np.minimum(ids[i], ids[hit]), np.maximum(ids[i], ids[hit])]))
-        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], 1)
-        return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
+        for i in range(len(ids)):
+            ok = (group[i + 1 :] != group[i]) & (100 * n[i] >= percent * n[i + 1 :]) & ((side[i + 1 :] != side[i]) | (side[i] < 0))
+            other = i + 1 + np.flatnonzero(ok)
+            if not len(other):
+                continue
+            common = np.bitwise_count(bits[other] & bits[i]).sum(1, dtype=np.int64)
+            hit = other[(100 + percent) * common >= percent * (n[i] + n[other])]
+            for joined, first in zip(*np.unique(group[hit], return_index=True), strict=True):
+                found.append((int(ids[i]), int(ids[hit[first]])))
+                group[group == joined] = group[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return run
 
@@ -255,23 +260,25 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profile = materialize(_profile(docs, width))
     likely = profile.where(f"n_shingles > 0 and 100 * shared >= {percent} * n_shingles and id is not null").select("id").distinct()
-    sets = materialize(docs.join(likely, "id", "left_semi").mapInArrow(_sets(width), "id long, n int, digest binary, codes array<long>, bits binary").where("n > 0"))
+    sets = materialize(docs.join(likely, "id", "left_semi").mapInArrow(_sets(width), "id long, n int, digest binary, codes array<long>").where("n > 0"))
     equal = sets.select("id", "n", "digest")
     first = equal.groupBy("n", "digest").agg(F.min("id").alias("first"))
     copies = materialize(equal.join(first, ["n", "digest"]).select(F.col("id").alias("a"), F.col("first").alias("b")))
     kept = materialize(sets.join(copies.where("a = b").select(F.col("a").alias("id")).distinct(), "id", "left_semi").drop("digest"))
 
-    keys = _keys(kept.drop("bits"), percent)
+    keys = _keys(kept, percent)
     length = keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("id", "n")).alias("head")).where("members > 1")
     stars = keys.join(length, "key").where(f"id > head.id and 100 * least(n, head.n) >= {percent} * greatest(n, head.n)")
     links = materialize(_verified(stars.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct(), kept, percent))
     groups = connected_components(links.union(copies))
 
     member = keys.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = member.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").drop("x", "y")
-    cells = pair_blocks(member, mixed, ["key"]).join(kept.select("id", "bits"), "id")
-    across = cells.groupBy("key", "x", "y").applyInArrow(_across(percent), "a long, b long").distinct()
-    late = materialize(_verified(across, kept, percent))
+    size = F.greatest(F.count("*"), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    listed = member.groupBy("key").agg(size.alias("members"), F.min("component").alias("x"), F.max("component").alias("y"), F.sum(F.xxhash64("id") % (1 << 40)).alias("same"), F.bit_xor(F.xxhash64("id")).alias("list"))
+    # keys with the same members would all find the same links
+    mixed = listed.where("x < y").groupBy("same", "list", "members").agg(F.min("key").alias("key")).select("key", "members")
+    cells = pair_blocks(member.drop("n"), mixed, ["key"]).join(kept.select("id", "n", "codes"), "id")
+    late = materialize(cells.groupBy("key", "x", "y").applyInArrow(_joining(percent), "a long, b long").distinct())
     final = connected_components(links.union(copies).union(late))
     return profile.join(final, profile["id"] == final["node"], "left").select(
         profile["id"].alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")
