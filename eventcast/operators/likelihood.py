@@ -18,6 +18,8 @@ from eventcast.sources.storage import materialize
 
 ROUNDS = 30
 STILL = 1e-9
+# a group whose predictions still move this much after half of the rounds has no finite maximum
+DRIFT = 0.5
 
 
 def _poisson(eta: Column, trials: Column) -> tuple[Column, Column]:
@@ -75,7 +77,7 @@ def fit(
     mean, weight = moments(F.col("eta"), F.col("n"))
     left = F.array(*[F.sum(F.col("w") * z[i] * z[j]) for i in range(p + 1) for j in range(i, p + 1)])
     right = F.array(*[F.sum(z[i] * (F.col("w") * F.col("eta") + F.col("y") - F.col("mean"))) for i in range(p + 1)])
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         if not open_fits:
             break
         # the driver has just held these few numbers per group, so they fit in each task too
@@ -83,6 +85,6 @@ def fit(
         weighed = used.join(state, names).withColumn("eta", eta).withColumns({"mean": mean, "w": weight})
         sums = weighed.groupBy(*names).agg(F.first("coef").alias("coef"), move.alias("moved"), left.alias("left"), right.alias("right")).collect()
         fits += [(*(r[k] for k in names), r["coef"], None) for r in sums if r["moved"] is not None and r["moved"] <= STILL]
-        moving = [(r, _solve(r["left"], r["right"])) for r in sums if r["moved"] is None or r["moved"] > STILL]
+        moving = [(r, _solve(r["left"], r["right"])) for r in sums if r["moved"] is None or STILL < r["moved"] < (DRIFT if 2 * turn >= ROUNDS else float("inf"))]
         open_fits = [(*(r[k] for k in names), coef, r["coef"]) for r, coef in moving if coef]
     return used.sparkSession.createDataFrame(fits, schema).drop("last")
