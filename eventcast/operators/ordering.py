@@ -23,6 +23,14 @@ def head_tail(df: DataFrame, by: list[str], order: str, n: int, tag: str = "end"
     return ranked.withColumn(tag, F.explode(tags)).drop("_rf", "_rl")
 
 
+def in_order(df: DataFrame, order: list[str], out: str = "position") -> DataFrame:
+    """The rows sorted by ``order``, a total order, with their place from 1.
+
+    Meant for panels and other small results: one task numbers all rows.
+    """
+    return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long")).orderBy(out)
+
+
 def rank_within(df: DataFrame, by: list[str], order: list[Column], out: str = "rank") -> DataFrame:
     """``row_number`` per group under ``order``, which must be a total order."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

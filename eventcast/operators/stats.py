@@ -102,13 +102,13 @@ def kernel_density(df: DataFrame, group_cols: list[str], col: str, points: int =
 
     Bandwidth ``s * n^(-1/5)`` (s the sample deviation). Values are first
     reduced to (value, multiplicity), so the grid is evaluated against the
-    distinct values only. Groups with n < 2 or s = 0 give no rows.
+    distinct values only. Groups with fewer than two values, or equal ones only, give no rows.
     """
     vals = df.where(F.col(col).isNotNull()).select(*group_cols, F.col(col).cast("double").alias("v"))
     distinct = vals.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("m"))
     stats = vals.groupBy(*group_cols).agg(
         F.count("v").alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).where((F.col("n") >= 2) & (F.col("s") > 0))
+    ).where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
     grid = stats.select(
         *group_cols, "n", "lo", "hi",
         (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),

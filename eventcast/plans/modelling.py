@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventcast import config
 from eventcast.config import ForestParams
-from eventcast.operators import forest, likelihood, linear, ordering
+from eventcast.operators import forest, likelihood, linear, ordering, regressors
 from eventcast.operators.features import design_rows, with_feature_array
 from eventcast.operators.metrics import error_summary, mae, r2
 from eventcast.operators.regressors import MomentRegressor, Regressor, SparkRegressor, cross_val_score
@@ -187,16 +187,16 @@ REGRESSORS: dict[str, tuple[str, Regressor]] = {
 }
 
 
-def select_regressor(rows: DataFrame, regressors: dict[str, tuple[str, Regressor]], k: int = 3) -> DataFrame:
+def select_regressor(rows: DataFrame, choices: dict[str, tuple[str, Regressor]], k: int = 3) -> DataFrame:
     """Cross-validated R² of each regressor per unit, and the name of the best.
 
     Of equal scores the first regressor's wins; ``best_model`` is null where no score exists.
     """
     scores = rows.select(config.UNIT).distinct()
-    for column, (_, regressor) in regressors.items():
+    for column, (_, regressor) in choices.items():
         scores = scores.join(cross_val_score(rows, regressor, k).withColumnRenamed("score", column), config.UNIT, "left")
-    best, top = F.lit(None).cast("string"), F.greatest(*regressors)
-    for column, (name, _) in reversed(regressors.items()):
+    best, top = F.lit(None).cast("string"), F.greatest(*choices)
+    for column, (name, _) in reversed(choices.items()):
         best = F.when(F.col(column) == top, F.lit(name)).otherwise(best)
     return scores.withColumn("best_model", best)
 
@@ -303,11 +303,9 @@ def forest_cv_scores(rows: DataFrame, oof: DataFrame | None, k: int) -> DataFram
 
 
 def oof_forest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Out-of-fold 50-tree forest prediction for every training row."""
-    oof = out_of_fold(model_rows(spark, base_dir), OOF_FOREST)
-    if oof is None:
-        return _empty(spark, "BusinessUnit string, DateKey date, fold int, measured double, predicted double")
-    return oof.select(config.UNIT, config.DAY, "fold", F.col("label").alias("measured"), F.col("prediction").alias("predicted"))
+    """Out-of-fold 50-tree forest prediction for every training row; null where no other fold has rows."""
+    train = model_rows(spark, base_dir).where("side = 'train'")
+    return regressors.out_of_fold(train, SparkRegressor(OOF_FOREST), 3).select(config.UNIT, config.DAY, "fold", F.col("label").alias("measured"), F.col("prediction").alias("predicted"))
 
 
 def measured_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:

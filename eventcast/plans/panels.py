@@ -144,6 +144,12 @@ def head_tail(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return ends.select("end", config.UNIT, config.DAY, config.INCIDENT, config.OBSERVATION)
 
 
+def order_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily panel in date order, by unit within a day, with each row's place."""
+    panel = flow.panel(spark, base_dir)
+    return ordering.in_order(panel, [config.DAY, config.UNIT]).select("position", *panel.columns)
+
+
 def trailing_sum_job(spark: SparkSession, base_dir: str, n: int = 14) -> DataFrame:
     """Incidents over the previous ``n`` panel rows."""
     panel = flow.panel(spark, base_dir)
@@ -323,6 +329,8 @@ SELECT 'head' AS "end", BusinessUnit, DateKey, event_Incident, event_Observation
 UNION ALL
 SELECT 'tail' AS "end", BusinessUnit, DateKey, event_Incident, event_Observation FROM ranked WHERE rl <= 10"""
 
+ORDER_BY_DATE_SQL = "WITH " + DAILY_COUNTS_SQL + " SELECT row_number() OVER (ORDER BY DateKey, BusinessUnit) AS position, * FROM panel"
+
 TRAILING_SUM_SQL = "WITH " + DAILY_COUNTS_SQL + f"""
 SELECT BusinessUnit, DateKey, event_Incident, {full_sum_sql("event_Incident", -14, -1)} AS event_Incident_Rolling14
 FROM panel"""

@@ -22,6 +22,7 @@ from eventcast.operators.ordering import rank_within
 from eventcast.operators.panel import active_days, daily_counts
 from eventcast.operators.splits import kfold_shuffled, train_test_split
 from eventcast.plans import flow
+from eventcast.operators.ordering import in_order
 from eventcast.plans.modelling import checkpointed, fold_moments
 from eventcast.sources.storage import path_exists, work_dir
 from eventcast.sources.trial_log import append_trials, parse_trial_lines, read_trial_log
@@ -91,10 +92,17 @@ def trial_log_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return trials
 
 
-def trial_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log lines that hold no trial, with the reason."""
-    _, rejected = parse_trial_lines(flow.tune_log(spark, base_dir))
-    return rejected
+def predictor_subsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every predictor set that a sweep has to try, largest first, and its trials in the sweep log.
+
+    Of equally large sets, the one whose first differing predictor stands earlier comes first.
+    """
+    places = F.filter(F.sequence(F.lit(0), F.lit(P - 1)), lambda i: F.col("mask").bitwiseAND(F.expr("1L") * F.pow(F.lit(2), i).cast("long")) != 0)
+    sets = spark.range(1, 1 << P).withColumnRenamed("id", "mask").withColumns({"Predictors": subset_names(), "places": places})
+    ranked = in_order(sets.withColumn("left_out", P - F.size("places")), ["left_out", "places"])
+    logged = trial_log_scan(spark, base_dir).groupBy(F.array_sort(F.array_distinct("Predictors")).alias("set")).agg(F.count("*").alias("trials"))
+    found = ranked.join(logged, F.array_sort("Predictors") == F.col("set"), "left")
+    return found.select(F.col("position").cast("int").alias("position"), "Predictors", F.coalesce("trials", F.lit(0)).alias("trials"))
 
 
 def sweep_score_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,6 +166,14 @@ trials AS (
 
 TRIAL_LOG_SCAN_SQL = "WITH " + TRIALS_SQL + " SELECT * FROM trials"
 
+PREDICTOR_SUBSETS_SQL = "WITH " + TRIALS_SQL + f""",
+names AS (SELECT {config.SWEEP_PREDICTORS} AS all_names),
+sets AS (SELECT list_filter(range(0, {P}), lambda i: (mask >> i) & 1 = 1) AS places FROM range(1, {1 << P}) t(mask)),
+named AS (SELECT places, list_transform(places, lambda i: all_names[i + 1]) AS Predictors FROM sets, names)
+SELECT CAST(row_number() OVER (ORDER BY len(places) DESC, places) AS INTEGER) AS position, Predictors,
+  (SELECT count(*) FROM trials t WHERE list_sort(list_distinct(t.Predictors)) = list_sort(named.Predictors)) AS trials
+FROM named"""
+
 SWEEP_SCORE_RANGES_SQL = "WITH " + TRIALS_SQL + """
 SELECT BusinessUnit, ModelType, PredictionBucket, min(r2) AS r2Min, max(r2) AS r2Max
 FROM trials WHERE r2 IS NOT NULL GROUP BY BusinessUnit, ModelType, PredictionBucket"""

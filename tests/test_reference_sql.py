@@ -61,6 +61,8 @@ CASES = [
     (S.sweep_score_ranges, S.SWEEP_SCORE_RANGES_SQL),
     (S.select_trials, S.SELECT_TRIALS_SQL),
     (S.trial_log_sink, S.TRIAL_LOG_SINK_SQL),
+    (S.predictor_subsets, S.PREDICTOR_SUBSETS_SQL),
+    (PN.order_by_date, PN.ORDER_BY_DATE_SQL),
     (PF.distinct_values, PF.DISTINCT_VALUES_SQL),
     (PF.describe_numeric, PF.DESCRIBE_NUMERIC_SQL),
     (PF.pairwise_correlation, PF.PAIRWISE_CORRELATION_SQL),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import types as T
 
 from eventcast.plans import flow, panels
@@ -98,3 +100,26 @@ def test_trial_lines_parse_and_reject(spark):
     assert rejected.count() == 5
     first = trials.where("ModelType = 'RandomForestRegressor'").first()["logged_at"]
     assert first == dt.datetime(2018, 6, 7, 16, 0, 1, 123000)
+
+
+def test_a_failed_load_leaves_the_old_rows(spark, scratch):
+    from eventcast.sources.jdbc import jdbc_query, load_csv_to_table, run_in_transaction
+
+    url = f"jdbc:derby:memory:load{os.path.basename(scratch).replace('-', '')};create=true"
+    run_in_transaction(spark, url, ['CREATE TABLE units ("id" BIGINT NOT NULL, "n" INTEGER)', "INSERT INTO units VALUES (7, 7)"])
+    good, bad = os.path.join(scratch, "good.csv"), os.path.join(scratch, "bad.csv")
+    for path, last in ((good, "2,2"), (bad, ",2")):
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(f"id,n\n1,1\n{last}\n")
+    with pytest.raises(Exception, match="(?i)null"):
+        load_csv_to_table(spark, bad, url, "units", empty_first=True)
+    assert [tuple(r) for r in jdbc_query(spark, url, "SELECT * FROM units").collect()] == [(7, 7)]
+    load_csv_to_table(spark, good, url, "units", empty_first=True)
+    assert sorted(map(tuple, jdbc_query(spark, url, "SELECT * FROM units").collect())) == [(1, 1), (2, 2)]
+
+
+def test_equal_values_have_no_density(spark):
+    from eventcast.operators.stats import kernel_density
+
+    rows = spark.createDataFrame([("A", 2.1)] * 196 + [("B", 1.0), ("B", 2.0)], "unit string, v double").repartition(4)
+    assert {r["unit"] for r in kernel_density(rows, ["unit"], "v").collect()} == {"B"}
