@@ -55,6 +55,22 @@ def test_sources_meet_their_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", ["7", "cast(null as long)", "id"])
+def test_targets_are_met_with_equal_rows(spark, sf0001, doc_id):
+    """8,000 equal rows of one source and 2,000 others, as rows of one id, without ids and with own ids."""
+    text = "case when id < 8000 then 'a b c d e f g h i j' else repeat('w ', cast(id % 13 + 1 as int)) end"
+    docs = spark.range(10000).selectExpr(f"{doc_id} as doc_id", f"{text} as text", "if(id < 8000, 'a', 'b') as source")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.count() == 10000
+    assert mixed.where("copies > 2").count() == 0
+    for row in mixed.groupBy("source_size", "target").agg({"taken": "sum"}).collect():
+        assert row["sum(taken)"] == pytest.approx(row["target"], rel=0.01)
+    targets = {r["source_size"]: r["target"] for r in mixed.select("source_size", "target").distinct().collect()}
+    kept = corpus_pipeline.repeat_by_source(spark, docs, sf0001).selectExpr("source", "size(split(trim(text), ' ')) as words")
+    words = {r["source"]: r["sum(words)"] for r in kept.groupBy("source").agg({"words": "sum"}).collect()}
+    assert [words["a"], words["b"]] == pytest.approx([targets[80000], targets[min(targets)]], rel=0.01)
+
+
 def test_url_parts_and_rules(spark):
     urls = {
         "http://A.Example.ORG/es/x?y#z": ("a.example.org", "/es/x", "example.org/es/"),
