@@ -13,6 +13,8 @@ from eventcast.llm import mixing, ngram_join, packing, quality
 from eventcast.sources.storage import materialize, work_dir
 from eventcast.sources.tables import read_table
 
+COPIES_A_TASK = 1000
+
 
 def row_key() -> Column:
     """The same for rows with the same id and text only, and never null."""
@@ -53,11 +55,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def repeat_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights.
 
-    Rows that repeat an id, or have none, are taken as often as the one of them that is taken most.
+    Every row counts by itself, also where rows repeat an id or have none. Rows that are equal in
+    all columns are replaced by one of them, repeated as often as they are taken together.
     """
-    taken = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    copies = taken.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"])).select(*(docs[c] for c in docs.columns))
+    keyed = docs.withColumn("row_key", F.xxhash64(*(x for c in docs.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull()))))
+    mixed = mixing.mix_sources(keyed, "row_key").groupBy("row_key").agg(F.sum("copies").alias("row_copies"), F.count("*").alias("rows_alike"))
+    taken = materialize(mixed.where("row_copies > 0"))
+    columns = [*keyed.columns, "row_copies"]
+    once = keyed.join(taken.where("rows_alike = 1"), "row_key").select(columns)
+    alike = taken.where("rows_alike > 1")
+    step = F.lit(COPIES_A_TASK).cast("long")
+    parts = alike.withColumn("copies_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_copies") - 1, step)))
+    parts = parts.withColumn("row_copies", F.least(F.col("row_copies") - F.col("copies_before"), step))
+    one = keyed.join(alike.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    spread = one.join(parts, "row_key").repartition("row_key", "copies_before").select(columns)
+    return once.union(spread).select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "row_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
