@@ -1,18 +1,22 @@
 """Table profiles, summary statistics, correlations and kernel densities.
 
 All are grouped aggregates computed by Spark. Wide inputs are unpivoted to
-(group, column, value) so that one aggregate serves every column; exact
-percentiles keep a value->count map per group, whose size is the number of
-distinct values, not of rows.
+(group, column, value) so that one aggregate serves every column. Exact
+quartiles come from counts: a sketch cuts each column into a few ranges, and
+only the values of the ranges that hold a quartile are put in order.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventcast.sources.storage import materialize
+
+QUARTILES = (0.25, 0.5, 0.75)
+
 
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, simple type, non-null rows, all rows."""
@@ -37,26 +41,56 @@ def long_values(df: DataFrame, group_cols: list[str], cols: list[str]) -> DataFr
     return df.unpivot(group_cols, [F.col(c).cast("double").alias(c) for c in cols], "column", "value")
 
 
-def describe(df: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
+def _ranked_values(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    """(of, rank, value): the values at the ranks, from 0, next to each quartile's position.
+
+    `values` holds (of, value); `ranges` holds each group's `count` and `cuts`, which part its values
+    into ranges. Any cuts give the right values; with good ones, few values remain to be ordered.
+    """
+    place = sum((F.col("value") > F.col("cuts")[i]).cast("int") for i in range(2 * len(QUARTILES)))
+    placed = values.where("value is not null").join(ranges.select("of", "cuts"), "of").select("of", place.alias("range"), "value")
+    before = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("of", "range").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).join(ranges.select("of", "count"), "of")
+    positions = [F.lit(p) * (F.col("count") - 1) for p in QUARTILES]
+    ranks = F.array_distinct(F.array(*(f(x) for x in positions for f in (F.floor, F.ceil))))
+    wanted = sizes.withColumn("ranks", F.filter(ranks, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("n")))).where("size(ranks) > 0")
+
+    counted = placed.join(wanted.select("of", "range"), ["of", "range"], "left_semi").groupBy("of", "range", "value").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("of", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ordered = counted.withColumn("upto", upto).join(wanted.select("of", "range", "before", "ranks"), ["of", "range"])
+    end = F.col("before") + F.col("upto")
+    return ordered.select("of", "value", F.explode(F.filter("ranks", lambda r: (r < end) & (r >= end - F.col("n")))).alias("rank"))
+
+
+def describe(df: DataFrame, group_cols: list[str], cols: list[str], accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per group and column.
 
     Quartiles interpolate linearly between order statistics at position
-    ``p * (count - 1)``; the deviation is null below two values.
+    ``p * (count - 1)``; the deviation is null below two values. About
+    ``1 / accuracy`` of a column's values are put in order, whatever their number.
     """
-    long = long_values(df, group_cols, cols)
-    q = F.percentile(F.col("value"), [0.25, 0.5, 0.75])
-    out = long.groupBy(*group_cols, "column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
-        F.min("value").alias("min"),
-        q.alias("q"),
-        F.max("value").alias("max"),
-    )
-    return out.select(
-        *group_cols, "column", "count", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
+    long = materialize(long_values(df, group_cols, cols).select(F.struct(*group_cols, "column").alias("of"), "value"))
+    cuts = [min(1.0, max(0.0, p + side * 2 / accuracy)) for p in QUARTILES for side in (-1, 1)]
+    out = materialize(
+        long.groupBy("of").agg(
+            F.count("value").alias("count"),
+            F.avg("value").alias("mean"),
+            F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.percentile_approx("value", cuts, accuracy).alias("cuts"),
+        )
     )
+    ranked = _ranked_values(long, out).groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+
+    def quartile(p: float):
+        position = F.lit(p) * (F.col("count") - 1)
+        low, high = F.col("at")[F.floor(position)], F.col("at")[F.ceil(position)]
+        return F.when(low == high, low).otherwise((F.ceil(position) - position) * low + (position - F.floor(position)) * high)
+
+    quartiles = [quartile(p).alias(name) for p, name in zip(QUARTILES, ("q25", "q50", "q75"), strict=True)]
+    return out.join(ranked, "of", "left").select("of.*", "count", "mean", "std", "min", *quartiles, "max")
 
 
 def approx_quartiles(df: DataFrame, group_cols: list[str], cols: list[str], accuracy: int = 10000) -> DataFrame:

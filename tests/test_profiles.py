@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from helpers import duck
+from pyspark.sql import functions as F
 
+from eventcast.operators import stats
 from eventcast.plans import profiles
 
 
@@ -45,3 +47,20 @@ def test_approx_quartiles_have_bounded_rank_error(spark, sf001):
                 continue
             ranks = np.nonzero(vals == q)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - p * n)) <= 0.01 * n + 1
+
+
+def test_exact_quartiles_of_many_kinds_of_values(spark):
+    """Continuous, skewed, constant, repeated, infinite, single and missing values, and a null group."""
+    kinds = {
+        "even": "rand(3)", "skewed": "exp(40 * rand(5))", "constant": "2.5D", "few": "cast(id % 3 as double)",
+        "infinite": "if(id % 3 = 0, double('-inf'), id * 1.5D)", "single": "if(id in (4, 7), 1D * id, null)", "missing": "cast(null as double)",
+    }
+    rows = spark.range(40000).selectExpr("if(id % 4 = 3, null, id % 2) as part", *(f"{sql} as {name}" for name, sql in kinds.items())).cache()
+    got = {(r["part"], r["column"]): r for r in stats.describe(rows, ["part"], list(kinds), accuracy=200).collect()}
+    quartiles = [f"percentile({name}, array(0.25, 0.5, 0.75)) as {name}" for name in kinds]
+    wanted = rows.groupBy("part").agg(*(F.expr(q) for q in quartiles)).collect()
+    assert len(got) == len(wanted) * len(kinds)
+    for row in wanted:
+        for name in kinds:
+            found = got[row["part"], name]
+            assert [found["q25"], found["q50"], found["q75"]] == (row[name] or [None] * 3)
