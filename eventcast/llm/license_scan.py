@@ -5,9 +5,13 @@ in the same sentence. Texts are searched as a whole, and any white space or punc
 between two words, so a notice is found within a longer sentence and over several lines as well.
 
 The licenses themselves lie in the folder licenses/, without the parts that others share word for
-word, such as disclaimers and examples of notices. Any RUN words in a row that only one of them has
-tell that a text holds it, whole or in part. Of each STEP such runs the one with the longest first
-word is looked up, since few words of other texts begin one.
+word, such as disclaimers and examples of notices. Texts are cut into windows of WINDOW shingles of
+WORDS words, each of which overlaps the next by half. One-permutation MinHash deals a window's
+shingles to 2 ** BIN_BITS bins by the first bits of their hashes, about 14 of which get any, and the
+least hash of each bin is a band. Bands retrieve the windows that may come from a license: one that
+shares two fifths of its shingles with a part of a license does so with a chance of about
+1 - 0.6 ** 14, over 99.9 %, and one that is copied always does. Then shingles are compared exactly: a
+license must hold half of the window, some of it as the only one.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = r"(?:version |v\W*)?"
@@ -66,8 +71,10 @@ GAP = r"(?:[^\w.!?]++|[.](?=\w)){1,3}+"
 SENTENCE = rf"{GAP}(?:\w++{GAP}){{0,20}}?"
 RESERVED = "All-Rights-Reserved"
 RESERVING = r"(?i)\b(?:all rights (?:are )?reserved|alle rechte vorbehalten|tous droits r\S+s|todos los derechos reservados)\b".replace(" ", r"\W+")
-RUN = 12
-STEP = 8
+WORDS = 4
+WINDOW = 32
+BIN_BITS = 4
+OWN = 12
 
 
 def license_texts() -> dict[str, str]:
@@ -75,13 +82,65 @@ def license_texts() -> dict[str, str]:
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
 
 
-def _runs(texts: Mapping[str, str]) -> dict[str, list[str]]:
-    """For each license, runs of words that no other has."""
-    words = {name: re.findall("[a-z0-9]+", text.lower()) for name, text in texts.items()}
-    runs = {name: [w[i : i + RUN] for i in range(len(w) - RUN + 1)] for name, w in words.items()}
-    held = Counter(run for found in runs.values() for run in {" ".join(r) for r in found})
-    own = {name: [r for r in found if held[" ".join(r)] == 1] for name, found in runs.items()}
-    return {name: [" ".join(max(r[i : i + STEP], key=lambda run: len(run[0]))) for i in range(0, len(r), STEP)] for name, r in own.items()}
+def _shingled(text: str) -> str:
+    """SQL for the hashes of a text's shingles, in the order of the text."""
+    shingle = ", ".join(f"words[i + {k}]" for k in range(WORDS))
+    hashes = f"transform(sequence(0, size(words) - {WORDS}), i -> xxhash64({shingle}))"
+    return f"transform(array(split(lower({text}), '[^a-z0-9]+')), words -> if(size(words) < {WORDS}, cast(array() as array<bigint>), {hashes}))[0]"
+
+
+def _hashed(spark: SparkSession, texts: Mapping[str, str]) -> dict[str, np.ndarray]:
+    """license -> hashes of its shingles, in order; licenses are few and of a fixed size."""
+    rows = spark.createDataFrame(list(texts.items()), "name string, text string").selectExpr("name", f"{_shingled('text')} as codes")
+    return {r["name"]: np.array(r["codes"], np.int64) for r in rows.collect() if r["codes"]}
+
+
+def _bands(codes: np.ndarray) -> np.ndarray:
+    """The bands of all windows of a license, whatever shingle they begin at."""
+    windows = np.sort(np.lib.stride_tricks.sliding_window_view(codes, min(WINDOW, len(codes))), axis=1)
+    bins = windows >> (64 - BIN_BITS)
+    return np.unique(windows[np.diff(bins, axis=1, prepend=bins[:, :1] - 1) != 0])
+
+
+def _retrieved(text: str, licenses: Mapping[str, np.ndarray]) -> str:
+    """SQL for the windows of a text that have a band in common with a window of a license."""
+    bands = np.unique(np.concatenate([_bands(codes) for codes in licenses.values()]))
+    least = f"i = 0 or shiftright(code, {64 - BIN_BITS}) <> shiftright(ordered[i - 1], {64 - BIN_BITS})"
+    common = f"filter(ordered, (code, i) -> code in ({', '.join(f'{b}L' for b in bands.tolist())}) and ({least}))"
+    windows = f"transform(sequence(1, greatest(size(codes), 1), {WINDOW // 2}), at -> slice(codes, at, {WINDOW}))"
+    found = f"filter(transform({windows}, part -> sort_array(part)), ordered -> size({common}) > 0)"
+    return f"transform(array({_shingled(text)}), codes -> {found})[0]"
+
+
+def _codes(codes: np.ndarray) -> Column:
+    return F.split(F.lit(" ".join(map(str, codes.tolist()))), " ").cast("array<bigint>")
+
+
+def _holding(licenses: Mapping[str, np.ndarray]) -> Callable[[Column], Column]:
+    """For retrieved windows, the licenses that some of them come from.
+
+    A license must hold half of the window's shingles, or of its own where it is shorter. Half as
+    many as its most telling window has, and at most OWN, must be shingles that no other has.
+    """
+    held = Counter(code for codes in licenses.values() for code in set(codes.tolist()))
+
+    def of(name: str, windows: Column) -> Column:
+        codes = licenses[name]
+        only = np.array([held[c] == 1 for c in codes.tolist()])
+        most = int(np.lib.stride_tricks.sliding_window_view(only, min(WINDOW, len(codes))).sum(1).max())
+        if not most:
+            return F.lit(None).cast("string")
+        known = F.array_distinct(F.array_intersect(F.flatten(windows), _codes(np.unique(codes))))
+        own = F.array_intersect(F.flatten(windows), _codes(np.unique(codes[only])))
+
+        def comes_from(window: Column, known: Column, own: Column) -> Column:
+            half = F.size(F.array_intersect(window, known)) * 2 >= F.least(F.size(window), F.lit(len(codes)))
+            return half & (F.size(F.array_intersect(window, own)) >= min(OWN, -(-most // 2)))
+
+        found = _with(F.struct(known.alias("known"), own.alias("own")), lambda x: F.exists(windows, lambda w: comes_from(w, x["known"], x["own"])))
+        return F.when(found, name)
+
+    return lambda windows: F.array(*(of(name, windows) for name in licenses))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -109,18 +168,15 @@ def find_licenses(
     """
     text = F.col(text_column).cast("string")
     none = F.expr("cast(array() as array<string>)")
-    runs = _runs(license_texts() if texts is None else texts)
-    first = sorted({run.split()[0] for found in runs.values() for run in found})
-
-    def of(license: str, found: Column) -> Column:
-        return F.when(F.arrays_overlap(found, F.split(F.lit("\n".join(runs[license])), "\n")), license)
-
-    def held(words: Column) -> Column:
-        starting = F.transform(words, lambda word, i: F.when(word.isin(first), F.array_join(F.slice(words, i + 1, RUN), " ")))
-        return _with(F.array_compact(starting), lambda found: F.when(F.size(found) > 0, F.array(*(of(n, found) for n in runs))).otherwise(none))
+    licenses = _hashed(docs.sparkSession, license_texts() if texts is None else texts)
+    holding = _holding(licenses)
+    held = none
+    if licenses:
+        retrieved = F.expr(_retrieved(f"cast(`{text_column}` as string)", licenses))
+        held = _with(retrieved, lambda windows: F.when(F.size(windows) > 0, holding(windows)).otherwise(none))
 
     any_name = text.rlike(_pattern("|".join(names.values())))
     named = F.when(any_name, F.array(*(F.when(text.rlike(_pattern(names[n])), n) for n in names))).otherwise(none)
     reserved = F.array(F.when(text.rlike(RESERVING), RESERVED))
-    found = F.concat(named, _with(F.split(F.lower(text), "[^a-z0-9]+"), held), reserved)
+    found = F.concat(named, F.coalesce(held, none), reserved)
     return docs.select(F.col(id_column), F.coalesce(F.array_sort(F.array_distinct(F.array_compact(found))), none).alias("licenses"))

@@ -162,6 +162,30 @@ def test_license_texts_and_reserved_rights(spark):
     assert licenses(spark, [middle, commented, "© A. Writer. All rights\nreserved."]) == [["GPL-3.0"], ["MIT"], ["All-Rights-Reserved"]]
 
 
+def test_changed_license_texts(spark):
+    """Every tenth word of the texts is replaced, and other words stand around them."""
+    names = ["MIT", "ISC", "BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "Apache-2.0"]
+    texts = license_scan.license_texts()
+    changed = [" ".join(w if i % 10 else f"changed{i}" for i, w in enumerate(f"Read this first. {texts[n]} The end.".split())) for n in names]
+    for name, found in zip(names, licenses(spark, changed), strict=True):
+        assert set(found) - {license_scan.RESERVED} == {name}
+
+
+def test_retrieved_windows_match_brute_force(spark):
+    """Bands retrieve each window that a license holds whole, and few that share no shingle with one."""
+    own = {n: t for n, t in license_scan.license_texts().items() if n in ("MIT", "Artistic-1.0")}
+    made_up = " ".join(f"w{i * i % 701}" for i in range(900))
+    text = f"{made_up} {own['Artistic-1.0']} {made_up} {own['MIT']}"
+    hashed = license_scan._hashed(spark, own | {"text": text})
+    codes = hashed.pop("text").tolist()
+    known = {c for part in hashed.values() for c in part.tolist()}
+    windows = [codes[i : i + license_scan.WINDOW] for i in range(0, len(codes), license_scan.WINDOW // 2)]
+    docs = spark.createDataFrame([(text,)], "text string")
+    got = {tuple(w) for w in docs.selectExpr(license_scan._retrieved("text", hashed) + " as w").first()["w"]}
+    assert {tuple(sorted(w)) for w in windows if len(w) == license_scan.WINDOW and known.issuperset(w)} <= got
+    assert got <= {tuple(sorted(w)) for w in windows if known.intersection(w)}
+
+
 def test_licenses_of_rows_without_an_id(spark):
     docs = spark.createDataFrame([(None, "Released under the MIT License."), (None, "x"), (1, "x")], "doc_id long, text string")
     got = [(r["doc_id"], r["licenses"]) for r in license_scan.find_licenses(docs).collect()]
