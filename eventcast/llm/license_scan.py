@@ -3,6 +3,8 @@
 A notice is a word of granting ("licensed", "under", "License:") that the name of a license follows
 in the same sentence. Texts are searched as a whole, and any white space or punctuation may stand
 between two words, so a notice is found within a longer sentence and over several lines as well.
+"Not licensed under" grants nothing. Such a notice is too short to share much with any window of a
+text, so its names are searched directly.
 
 The licenses themselves lie in the folder licenses/, without the parts that others share word for
 word, such as disclaimers and examples of notices. Texts are cut into windows of WINDOW shingles of
@@ -59,14 +61,23 @@ NAMES = {
     "MIT": r"(?:MIT|Expat) Lic\w+|(?<=(?:licen[sc]ed under|licen[sc]ed under the|licen[sc]e|identifier|\bor|/)\W{0,4})(?-i:MIT)\b(?!-\w)",
     "MPL-1.1": rf"(?:Mozilla Public Lic\w+|\bMPL) {VERSION}{_number('1.1')}",
     "MPL-2.0": rf"(?:Mozilla Public Lic\w+|\bMPL) {VERSION}{_number('2.0')}",
+    "Zlib": r"zlib(?: libpng)? Lic\w+",
+    "Unlicense": r"\bUnlicense\b",
     "BSD-2-Clause": r"BSD 2 Clause|(?:2 Clause|Simplified) BSD",
     "BSD-3-Clause": r"BSD style lic\w+|BSD 3 Clause|(?:3 Clause|New|Modified|Revised) BSD",
     **{f"{name}-{v}" if v else name: _gnu(kind, short, v) for name, (kind, short, versions) in GNU.items() for v in versions},
     **{f"CC-{kind}-{v}": _commons(parts, v) for kind, parts in COMMONS.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
 }
+#: license -> what names it without a word of granting before it
+ALONE = {
+    "MIT": r"\b(?-i:MIT) licensed\b|(?m:^[#*=\t\x20]{0,9}(?:The )?MIT Licen[sc]e(?: \(MIT\))?[*=\t\x20]{0,9}\r?$)",
+    "Unlicense": r"\bThis is free and unencumbered software released into the public domain",
+}
+#: ends a word of granting that no "not" stands before, with one word between them at most
+GRANTED = r"(?<!\bnot\W{1,4}(?:\w{1,12}\W{1,4})?\w{2,12})"
 #: a word of granting or a heading, and the rest of the sentence up to the name
 HEADING = r"licen[sc]e(?=[#*=\t\x20]{0,9}[\r\n])(?<=(?:^|[\r\n])[#*=\t\x20]{0,9}licen[sc]e)"
-GRANT = rf"\b(?:under|licen[sc]ed|released(?! version)|distributed|governed by|subject to|(?:licen[sc]e|identifier)(?=\s{{0,9}}:)|{HEADING})"
+GRANT = rf"\b(?:under|licen[sc]ed|released(?! version)|distributed|governed by|subject to|(?:licen[sc]e|identifier)(?=\s{{0,9}}:)|{HEADING}){GRANTED}"
 GAP = r"(?:[^\w.!?]++|[.](?=\w)){1,3}+"
 SENTENCE = rf"{GAP}(?:\w++{GAP}){{0,20}}?"
 RESERVED = "All-Rights-Reserved"
@@ -148,8 +159,10 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _pattern(names: str) -> str:
-    return "(?i)" + f"{GRANT}{SENTENCE}(?:{names})".replace(" ", r"\W+")
+def _pattern(names: Mapping[str, str]) -> str:
+    """Matches a text that grants one of the licenses by name."""
+    alone = "".join(f"|{ALONE[n]}" for n in names if n in ALONE)
+    return "(?i)" + f"{GRANT}{SENTENCE}(?:{'|'.join(names.values())}){alone}".replace(" ", r"\W+")
 
 
 def find_licenses(
@@ -175,8 +188,8 @@ def find_licenses(
         retrieved = F.expr(_retrieved(f"cast(`{text_column}` as string)", licenses))
         held = _with(retrieved, lambda windows: F.when(F.size(windows) > 0, holding(windows)).otherwise(none))
 
-    any_name = text.rlike(_pattern("|".join(names.values())))
-    named = F.when(any_name, F.array(*(F.when(text.rlike(_pattern(names[n])), n) for n in names))).otherwise(none)
+    any_name = text.rlike(_pattern(names))
+    named = F.when(any_name, F.array(*(F.when(text.rlike(_pattern({n: names[n]})), n) for n in names))).otherwise(none)
     reserved = F.array(F.when(text.rlike(RESERVING), RESERVED))
     found = F.concat(named, F.coalesce(held, none), reserved)
     return docs.select(F.col(id_column), F.coalesce(F.array_sort(F.array_distinct(F.array_compact(found))), none).alias("licenses"))

@@ -130,6 +130,11 @@ def test_license_notices_in_long_sentences_and_over_lines(spark):
         "# This work is\n# licensed under the GNU General\n# Public License, version 3.": ["GPL-3.0"],
         "Licensed under the Apache License, Version 2.0 or (at your option) the MIT License.": ["Apache-2.0", "MIT"],
         "## License\n\nMIT\n": ["MIT"],
+        "Some words.\nThe MIT License (MIT)\n\nAnd more.": ["MIT"],
+        "This package is MIT-licensed.": ["MIT"],
+        "It is released under the zlib license.": ["Zlib"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is not licensed under the MIT License.": [],
         "Licensed" + " " * 100000 + "under" + "." * 100000 + "the MIT License": [],
     }
     assert licenses(spark, texts) == list(texts.values())
