@@ -162,11 +162,11 @@ def top_products(
     holds, the `best` other rows by inner product of floor(scale * component), ties to smaller ids.
 
     Vectors that are null or empty, or hold null or non-finite components, take no part, and only
-    vectors of the same length are compared. Ids must be unique and not null. Other columns are
-    ignored.
+    vectors of the same length are compared. Rows without an id take no part either; ids must be
+    unique. Other columns are ignored.
     """
     finite = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where((F.size(vector_column) > 0) & finite).select(
+    usable = vectors.where(F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & finite).select(
         F.col(id_column).cast("long").alias("id"), F.expr(is_query).alias("asks"), F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector")
     )
     usable = usable.withColumns({"width": F.size("vector"), "length": F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)})

@@ -105,7 +105,8 @@ def test_near_duplicate_vectors_match_brute_force(spark):
 @pytest.mark.parametrize("scale", [256, 1])
 def test_top_products_match_brute_force(spark, scale):
     rows = made_up_vectors()
-    found = top_inner.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), "vec_id % 3 = 0", scale=scale)
+    nameless = [(None, v, label) for _, v, label in rows[:5]]
+    found = top_inner.top_products(spark.createDataFrame(rows + nameless, "vec_id long, embedding array<double>, label int"), "vec_id % 3 = 0", scale=scale)
     ints = {i: np.floor(np.array(v) * scale).astype(np.int64) for i, v, _ in rows if v and None not in v and np.isfinite(v).all()}
     want = []
     for q in (i for i in ints if i % 3 == 0):
