@@ -2,9 +2,10 @@
 
 Report revisions arrive on a change feed in micro-batches. Each batch is reduced to its winning
 revision per report and written as a small change file; the table is the winner over all files. From
-time to time the files are merged into one, when their rows have grown to a share of the table's, so
-that a batch costs what it holds and a reader never meets many files. A deletion stays in the table
-as the report's winner, so that a late lower revision does not bring it back; readers leave it out.
+time to time the files are merged into one, when some have gathered and their rows have grown to a
+share of the table's, so that a batch costs what it holds and a reader never meets many files. A
+deletion stays in the table as the report's winner, so that a late lower revision does not bring it
+back; readers leave it out.
 
 A batch ends with a manifest that names the current files. The next batch starts from it, so a
 batch that stopped half way is simply done again, one that has its manifest is not repeated, and
@@ -29,8 +30,9 @@ from eventcast.operators.features import rolling_features
 from eventcast.operators.revisions import latest_revisions
 from eventcast.sources.storage import list_dirs, materialize, path_exists, read_text_file, write_text_file
 
-# Files are merged once the changes hold a row for every MERGE_SHARE rows of the base, or are MERGE_FILES.
+# Files are merged once MERGE_LEAST changes hold a row for every MERGE_SHARE rows of the base, or there are MERGE_FILES.
 MERGE_SHARE = 4
+MERGE_LEAST = 3
 MERGE_FILES = 20
 PANEL_KEYS = [config.UNIT, config.DAY]
 PANEL_COUNTS = [config.INCIDENT, config.OBSERVATION, "reports"]
@@ -61,15 +63,17 @@ def _read(spark: SparkSession, files: list[dict], schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f["path"] for f in files]) if files else spark.createDataFrame([], schema)
 
 
-def _append(changes: DataFrame, rows: int, files: list[dict], folder: str, merge) -> list[dict]:
-    """Write ``changes`` as one more file, or merge all files where the changes have grown large."""
-    base, later = (files[0]["rows"], sum(f["rows"] for f in files[1:]) + rows) if files else (0, 0)
-    if not files or later * MERGE_SHARE > base or len(files) >= MERGE_FILES:
-        merged = merge(_read(changes.sparkSession, files, changes.schema).unionByName(changes))
-        merged.write.parquet(folder)
-        return [{"path": folder, "rows": changes.sparkSession.read.parquet(folder).count()}]
+def _append(changes: DataFrame, arrived: DataFrame, rows: int, files: list[dict], folder: str, merge) -> list[dict]:
+    """Write ``changes`` as one more file, or merge all files where the changes have grown large.
+
+    ``changes`` is ``merge`` of the ``arrived`` rows, of which there are ``rows``. A merge of all files
+    takes the arrived rows themselves, which are then shuffled once.
+    """
+    later = sum(f["rows"] for f in files[1:]) + rows
+    if len(files) >= MERGE_FILES or (len(files) >= MERGE_LEAST and later * MERGE_SHARE > files[0]["rows"]):
+        changes, files = merge(_read(changes.sparkSession, files, changes.schema).unionByName(arrived)), []
     changes.write.parquet(folder)
-    return [*files, {"path": folder, "rows": rows}]
+    return [*files, {"path": folder, "rows": changes.sparkSession.read.parquet(folder).count()}]
 
 
 def daily_contribution(reports: DataFrame) -> DataFrame:
@@ -128,9 +132,10 @@ def merge_batch(batch: DataFrame, batch_id: int, path: str, with_panel: bool = F
     if path_exists(spark, _manifest_path(path, batch_id)):
         return
     manifest = _manifest(spark, path, batch_id - 1)
-    incoming = materialize(latest_revisions(batch))
-    rows, folder = incoming.count(), f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    incoming = latest_revisions(batch)
+    rows, folder = batch.count(), f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
     if rows and with_panel:
+        batch = incoming = materialize(incoming)
         known = _read(spark, manifest["reports"], batch.schema).join(incoming.select("_id"), "_id", "left_semi").select(*batch.columns)
         before = materialize(latest_revisions(known))
         after = latest_revisions(before.unionByName(incoming))
@@ -144,9 +149,9 @@ def merge_batch(batch: DataFrame, batch_id: int, path: str, with_panel: bool = F
         if with_features:
             panel = read_panel_at(spark, manifest["panel"])
             changes = materialize(_feature_changes(panel, moves.select(*PANEL_KEYS), batch_id))
-            manifest["features"] = _append(changes, changes.count(), manifest["features"], f"{folder}/features", _newest)
+            manifest["features"] = _append(changes, changes, changes.count(), manifest["features"], f"{folder}/features", _newest)
     if rows:
-        manifest["reports"] = _append(incoming, rows, manifest["reports"], f"{folder}/reports", latest_revisions)
+        manifest["reports"] = _append(incoming, batch, rows, manifest["reports"], f"{folder}/reports", latest_revisions)
     write_text_file(spark, _manifest_path(path, batch_id), json.dumps(manifest))
 
 
@@ -178,7 +183,9 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
     files = _latest(spark, table_path)["reports"]
     if not files:
         raise FileNotFoundError(f"no merged batch under {table_path}")
-    return latest_revisions(spark.read.parquet(*[f["path"] for f in files])).where(F.col("deletedDate").isNull())
+    reports = spark.read.parquet(*[f["path"] for f in files])
+    # each file holds a report once
+    return (latest_revisions(reports) if len(files) > 1 else reports).where(F.col("deletedDate").isNull())
 
 
 def read_panel_at(spark: SparkSession, path: str | None) -> DataFrame:

@@ -100,6 +100,16 @@ def test_a_batch_writes_what_it_holds_until_the_files_are_merged(spark, scratch)
         assert {r["_rev"] for r in got.where("BusinessUnit = 'East'").collect()} == {f"{batch + 1}-x"}
 
 
+def test_batches_of_equal_size_are_not_merged_every_time(spark, scratch):
+    path, written = os.path.join(scratch, "table"), []
+    for batch in range(4):
+        rows = [(f"id{i}", "1-x", i, None, "West", "2018-01-01", None, "Incident") for i in range(50 * batch, 50 * batch + 50)]
+        revisions.merge_batch(spark.createDataFrame(rows + rows[:5], SCHEMA), batch, path)
+        written.append(_table_rows(spark, path, f"batch={batch}"))
+        assert revisions.read_current_table(spark, path).count() == 50 * batch + 50
+    assert written == [50, 50, 50, 200]
+
+
 def _reports(rng, n, days):
     day = [str(dt.date(2018, 1, 1) + dt.timedelta(int(d))) for d in rng.integers(0, days, n)]
     return [(f"r{i}", "1-x", i, None, "West" if i % 3 else "East", day[i], None, "Incident" if i % 2 else "Observation") for i in range(n)]
