@@ -8,7 +8,7 @@ corrected after every bit. All runs of RUN symbols advance together, each with w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -18,6 +18,7 @@ MIX_SYMBOLS = 1 << 18
 RATE = 0.02
 START_WEIGHT = 0.25
 LEAST = np.float32(1e-4)
+Inputs = Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def hashed(seed: int, *parts: np.ndarray) -> np.ndarray:
@@ -59,6 +60,15 @@ def mixed_cost(contexts: np.ndarray, symbols: np.ndarray, bits: int, starts: np.
 
     Sequence i holds the symbols from starts[i] up to starts[i + 1].
     """
+
+    def inputs(at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((odds[slot], bit) for slot, bit in _slots(np.take(contexts, at, 1), symbols[at], bits, len(odds)))
+
+    return cost_of_inputs(inputs, starts, [START_WEIGHT] * len(contexts))
+
+
+def cost_of_inputs(inputs: Inputs, starts: np.ndarray, weights: list[float]) -> np.ndarray:
+    """Bits that each sequence costs; `inputs` gives, for every bit of the symbols at some places, the log odds to mix and the bit."""
     runs = -(-np.diff(starts) // RUN)
     owner = np.repeat(np.arange(len(runs)), runs)
     begin = starts[owner] + RUN * (np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs))
@@ -66,25 +76,24 @@ def mixed_cost(contexts: np.ndarray, symbols: np.ndarray, bits: int, starts: np.
     order = np.argsort(-size, kind="stable")
     cost = np.zeros(len(owner))
     for lanes in np.split(order, np.flatnonzero(np.diff(np.cumsum(size[order]) // MIX_SYMBOLS)) + 1):
-        cost[lanes] = _run_costs(contexts, symbols, bits, begin[lanes], size[lanes], odds)
+        cost[lanes] = _run_costs(inputs, begin[lanes], size[lanes], weights)
     return np.bincount(owner, cost, len(runs))
 
 
-def _run_costs(contexts: np.ndarray, symbols: np.ndarray, bits: int, begin: np.ndarray, size: np.ndarray, odds: np.ndarray) -> np.ndarray:
+def _run_costs(inputs: Inputs, begin: np.ndarray, size: np.ndarray, weights: list[float]) -> np.ndarray:
     """Bits that each run costs. The longest comes first, so that those still going on stand side by side."""
     live = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), "left")
     edges = np.concatenate([[0], np.cumsum(live)])
     at = np.concatenate([begin[:n] + step for step, n in enumerate(live.tolist())] or [begin])
-    contexts, symbols = np.take(contexts, at, 1), symbols[at]
-    own = np.full((bits, len(contexts), len(begin)), START_WEIGHT, np.float32)
-    inputs, truth = zip(*((odds[slot], bit.astype(np.float32)) for slot, bit in _slots(contexts, symbols, bits, len(odds))), strict=True)
+    found = [(given, bit.astype(np.float32)) for given, bit in inputs(at)]
+    own = np.tile(np.array(weights, np.float32)[:, None], (len(found), 1, len(begin)))
     cost = np.zeros(len(begin))
     for n, a, z in zip(live.tolist(), edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         likely = np.ones(n, np.float32)
-        for b in range(bits):
-            given, weight = inputs[b][:, a:z], own[b, :, :n]
-            total = (given * weight).sum(0)
-            miss = truth[b][a:z] - 1 / (1 + np.exp(-total))
+        for b, (odds, truth) in enumerate(found):
+            given, weight = odds[:, a:z], own[b, :, :n]
+            total = np.einsum("kn,kn->n", given, weight)
+            miss = truth[a:z] - 1 / (1 + np.exp(-total))
             likely *= np.maximum(1 - np.abs(miss), LEAST)
             miss *= RATE
             weight += miss * given

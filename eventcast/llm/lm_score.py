@@ -2,12 +2,14 @@
 
 A text is a row of words and an end mark. Each is coded as a class: a word that the text already
 holds, a word by the magnitude of its count in the texts learned from, or an unknown word. Bit
-predictors over hashed contexts give the class its probability (see bit_mixing). Within its class a
-word has the share of its count, and an unknown word is spelled, letter by letter, by predictors of
-the same kind.
+predictors over hashed contexts give the class its probability (see bit_mixing). A known word then
+follows by its code, eight bits of its hash. Three predictors are mixed for every bit: the counts of
+the class, or of the text so far for a word that it holds; what followed the last word; and what
+followed the last two. Words of one class and code share its probability by their counts. An unknown
+word is spelled, letter by letter, by predictors over hashed contexts.
 
 Word counts cover all texts learned from, and each chunk of texts gets back the counts of its own
-words only. Predictors of classes and letters have tables of fixed size.
+words only. Predictors of classes, codes and letters have tables of fixed size.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventcast.llm.bit_mixing import count_bits, hashed, log_odds, mixed_cost
+from eventcast.llm.bit_mixing import cost_of_inputs, count_bits, hashed, log_odds, mixed_cost
 from eventcast.llm.shingles import hash_powers, row_chunks, span_hashes, string_buffers, word_spans
 from eventcast.llm.token_ids import text_batches
 from eventcast.sources.storage import work_dir
@@ -30,6 +32,12 @@ PIECE = 1 << 18
 CLASS_BITS, LETTER_BITS = 5, 8
 CLASS_SLOTS, LETTER_SLOTS = 1 << 18, 1 << 20
 REPEATED, UNKNOWN = 31, 0
+CODE_BITS, FOLLOWED_BITS = 8, 11
+CODES, FOLLOWED = 1 << CODE_BITS, 1 << FOLLOWED_BITS
+# what followed a word counts fully only where it was seen more often than this
+DOUBT = 4.0
+CODE_WEIGHTS = [1.0, 0.4, 0.4]
+SURE = 8.0
 END = 0x5EED
 BLOCKS = 64
 COUNTED = "chunk long, place int, word long, n long, spelling binary, texts binary, tokens binary, letters binary"
@@ -74,6 +82,76 @@ def _class_contexts(classes: np.ndarray, words: np.ndarray, starts: np.ndarray)
     return np.stack([hashed(6, last), hashed(7, last, before), hashed(8, word), hashed(9, last, far)])
 
 
+def _code_contexts(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Rows of the table of codes: one for the last word, one for the last two."""
+    place = np.arange(len(words)) - np.repeat(starts[:-1], np.diff(starts))
+    last, before = (np.where(place >= k, np.roll(words, k), 0) for k in (1, 2))
+    rows = np.stack([hashed(10, last), hashed(11, last, before)]) >> np.uint32(32 - FOLLOWED_BITS)
+    return rows.astype(np.int64) + [[0], [FOLLOWED]]
+
+
+def _branches(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of code counts and each start of a code: how often a zero and a one came next.
+
+    A start is numbered by its bits after a leading one.
+    """
+    nodes = np.zeros((len(counts), 2 * CODES))
+    nodes[:, CODES:] = counts
+    for b in reversed(range(CODE_BITS)):
+        nodes[:, 1 << b : 2 << b] = nodes[:, 2 << b : 4 << b].reshape(len(counts), -1, 2).sum(2)
+    return nodes[:, ::2], nodes[:, 1::2]
+
+
+def _sure_odds(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Log odds of exact counts, also where one of them is nought."""
+    return np.clip(np.log((one + 1e-6) / (zero + 1e-6)), -SURE, SURE).astype(np.float32)
+
+
+def _followed_odds(counts: np.ndarray) -> np.ndarray:
+    """By how much the words before change the log odds of each bit of a code."""
+    counts = counts.reshape(-1, CODES)
+    zero, one = _branches(counts)
+    usual_zero, usual_one = _branches(counts[:FOLLOWED].sum(0, keepdims=True) + 0.5)
+    chance = usual_one / np.maximum(usual_zero + usual_one, 1)
+    chance[:, 0] = 0.5
+    return np.log((one / chance + DOUBT) / (zero / (1 - chance) + DOUBT)).astype(np.float32)
+
+
+def _earlier(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """How many earlier words of the same text have the same key; texts stand one after the other."""
+    order = np.argsort(keys, kind="stable")
+    keys, doc, place = keys[order], doc[order], np.arange(len(keys), dtype=np.int32)
+    fresh = np.ones(len(keys), bool)
+    fresh[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
+    found = np.empty(len(keys), np.int32)
+    found[order] = place - np.maximum.accumulate(place * fresh)
+    return found
+
+
+def _code_cost(classes: np.ndarray, words: np.ndarray, starts: np.ndarray, class_odds: np.ndarray, followed: np.ndarray) -> np.ndarray:
+    """Bits that the codes of each text's known words cost."""
+    codes, doc = (words % CODES).astype(np.uint8), np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
+    known = np.flatnonzero(classes != UNKNOWN)
+    again = np.flatnonzero(classes[known] == REPEATED)
+    held, code, kind = known[again], codes[known].astype(np.int32), classes[known].astype(np.int32) * CODES
+    counts = np.empty((CODE_BITS, len(known)), np.float32)
+    same = held - starts[doc[held]]
+    for b in range(CODE_BITS):
+        before, same = same, _earlier(codes >> (CODE_BITS - 1 - b), doc)[held]
+        counts[b] = np.take(class_odds, kind + (1 << b | code >> (CODE_BITS - b)))
+        counts[b, again] = np.where(code[again] >> (CODE_BITS - 1 - b) & 1, 1, -1) * _sure_odds(before - same, same)
+    contexts = _code_contexts(words, starts)[:, known] * CODES
+
+    def inputs(at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows, own = np.take(contexts, at, 1), code[at]
+        for b in range(CODE_BITS):
+            given = np.empty((1 + len(rows), len(at)), np.float32)
+            given[0], given[1:] = np.take(counts[b], at), np.take(followed, rows + (1 << b | own >> (CODE_BITS - b)))
+            yield given, own >> (CODE_BITS - 1 - b) & 1
+
+    return cost_of_inputs(inputs, np.searchsorted(known, starts), CODE_WEIGHTS)
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lower-cased bytes; start, end and hash of every word; and how many words each text has."""
     raw, bounds = string_buffers(texts)
@@ -134,7 +212,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ],
             schema=schema,
         )
-    yield pa.RecordBatch.from_pylist([{"letters": letters.astype("<i8").tobytes()}], schema)
+    yield pa.RecordBatch.from_pylist([{"letters": _planes(letters)}], schema)
 
 
 def _magnitude(count: np.ndarray) -> np.ndarray:
@@ -175,11 +253,12 @@ def _classify(total: int, distinct: int, shares: np.ndarray):
             earlier, held = np.empty((2, len(own)), np.int64)
             earlier[order] = np.arange(len(own)) - np.flatnonzero(fresh)[group]
             held[order] = np.bincount(group)[group]
-            place = np.arange(len(own)) - edges[doc]
             c = count[own]
             kind = np.where(earlier > 0, REPEATED, _magnitude(c))
             lesson = np.where(earlier > 0, REPEATED, _magnitude(np.maximum(c - held, 0)))
-            share = np.where(earlier > 0, earlier / np.maximum(place, 1), np.maximum(c, 1) / shares[kind])
+            # the code is predicted from the words before; what is left is the choice among words of that code
+            code = (word[own] % CODES).astype(np.uint8)
+            share = np.where(earlier > 0, earlier / np.maximum(_earlier(code, doc), 1), np.maximum(c, 1) / np.maximum(shares[kind, code], 1))
             share[kind == UNKNOWN] = 1.0
             spelled = [(d, spelling[w].as_py() or b" ") for d, w in zip(doc[kind == UNKNOWN].tolist(), own[kind == UNKNOWN].tolist(), strict=True)]
             sizes = np.bincount([d for d, _ in spelled], [len(s) for _, s in spelled], last - first).astype(int)
@@ -200,53 +279,57 @@ def _classify(total: int, distinct: int, shares: np.ndarray):
     return run
 
 
-def _lessons(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Contexts and classes of the texts learned from."""
+def _lessons(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Classes, words and bounds of the texts learned from."""
     for at in range(len(batch)):
         learn, lengths, lesson, words = (batch.column(c)[at].as_py() for c in ("learn", "lengths", "lesson", "words"))
         if lesson:
             taught = np.repeat(learn, lengths)
             classes, starts = np.frombuffer(lesson, np.uint8), np.concatenate([[0], np.cumsum(np.array(lengths)[np.array(learn)])])
-            yield _class_contexts(classes, np.frombuffer(words, "<u2")[taught], starts), classes
+            yield classes, np.frombuffer(words, "<u2")[taught], starts
 
 
 def _blocks(counts: np.ndarray) -> pa.RecordBatch:
-    parts = counts.astype("<i8").reshape(BLOCKS, -1)
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(BLOCKS, dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "counts"])
+    parts = counts.reshape(BLOCKS, -1)
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(BLOCKS, dtype=np.int32)), pa.array([_planes(p) for p in parts], pa.binary())], ["block", "counts"])
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for letters in batch.column("letters"):
-            yield _blocks(np.frombuffer(letters.as_py(), "<i8"))
+            yield _blocks(_unplaned(letters.as_py()))
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(2 * CLASS_SLOTS, np.int64)
+    """Counts of the bits of classes, then of the codes that followed the words before."""
+    total, followed = np.zeros(2 * CLASS_SLOTS, np.int64), np.zeros(2 * FOLLOWED * CODES, np.int64)
     for batch in batches:
-        for contexts, classes in _lessons(batch):
-            total += count_bits(contexts, classes, CLASS_BITS, CLASS_SLOTS)
-    yield _blocks(total)
+        for classes, words, starts in _lessons(batch):
+            total += count_bits(_class_contexts(classes, words, starts), classes, CLASS_BITS, CLASS_SLOTS)
+            seen = (_code_contexts(words, starts) * CODES + words % CODES)[:, classes != UNKNOWN]
+            followed += np.bincount(seen.ravel(), minlength=len(followed))
+    yield _blocks(np.concatenate([total, followed]))
 
 
-def _summed(blocks: DataFrame, slots: int) -> np.ndarray:
-    """Sum of all tables of `slots` slots; its size does not depend on the input."""
+def _summed(blocks: DataFrame, size: int) -> np.ndarray:
+    """Sum of all tables of `size` counts; its size does not depend on the input."""
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), "<i8") for x in table.column("counts"))
+        total = sum(_unplaned(x.as_py()).astype("<i8") for x in table.column("counts"))
         return pa.table({"block": table.column("block")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     found = {r["block"]: np.frombuffer(r["counts"], "<i8") for r in blocks.groupBy("block").applyInArrow(add, "block int, counts binary").collect()}
-    return np.concatenate([found[b] for b in range(BLOCKS)]) if found else np.zeros(2 * slots, np.int64)
+    return np.concatenate([found[b] for b in range(BLOCKS)]) if found else np.zeros(size, np.int64)
 
 
-def _score(class_odds: np.ndarray, letter_odds: np.ndarray):
+def _score(class_odds: np.ndarray, letter_odds: np.ndarray, share_odds: np.ndarray, followed: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 starts = np.concatenate([[0], np.cumsum(row["lengths"])])
-                classes = np.frombuffer(row["classes"], np.uint8)
-                bits = mixed_cost(_class_contexts(classes, np.frombuffer(row["words"], "<u2"), starts), classes, CLASS_BITS, starts, class_odds)
+                classes, words = np.frombuffer(row["classes"], np.uint8), np.frombuffer(row["words"], "<u2")
+                bits = mixed_cost(_class_contexts(classes, words, starts), classes, CLASS_BITS, starts, class_odds)
+                bits += _code_cost(classes, words, starts, share_odds, followed)
                 text, edges = np.frombuffer(row["spelled"], np.uint8), np.concatenate([[0], np.cumsum(row["spelled_lengths"])])
                 if len(text):
                     bits += mixed_cost(_letter_contexts(text), text, LETTER_BITS, edges, letter_odds)
@@ -259,12 +342,12 @@ def _score(class_odds: np.ndarray, letter_odds: np.ndarray):
 
 
 def _class_totals(spark: SparkSession, counted: DataFrame) -> tuple[int, int, np.ndarray]:
-    """Tokens and distinct words learned from, and the tokens of each class."""
+    """Tokens and distinct words learned from, and the tokens of each class and code."""
     magnitude = F.least(F.length(F.bin("c")), F.lit(REPEATED - 1))
-    rows = counted.where("leads").groupBy(magnitude.alias("class")).agg(F.sum("c").alias("n"), F.count("*").alias("words")).collect()
-    shares = np.ones(REPEATED + 1)
+    rows = counted.where("leads").groupBy(magnitude.alias("class"), (F.col("word") % CODES).alias("code")).agg(F.sum("c").alias("n"), F.count("*").alias("words")).collect()
+    shares = np.zeros((REPEATED + 1, CODES))
     for r in rows:
-        shares[r["class"]] = max(r["n"], 1)
+        shares[r["class"], r["code"]] = r["n"]
     return sum(r["n"] for r in rows), sum(r["words"] for r in rows), shares
 
 
@@ -299,10 +382,12 @@ def score_texts(docs: DataFrame, learn: str | Column, id_column: str = "doc_id",
     both.groupBy("chunk").applyInArrow(_classify(total, distinct, shares), PIECES).write.option("compression", "zstd").parquet(f"{path}/pieces")
     pieces = spark.read.schema(PIECES).parquet(f"{path}/pieces")
 
-    letter_odds = log_odds(_summed(chunks.where("letters is not null").select("letters").mapInArrow(_letter_counts, "block int, counts binary"), LETTER_SLOTS))
+    letter_odds = log_odds(_summed(chunks.where("letters is not null").select("letters").mapInArrow(_letter_counts, "block int, counts binary"), 2 * LETTER_SLOTS))
     lessons = pieces.select("learn", "lengths", "lesson", "words")
-    class_odds = log_odds(_summed(lessons.mapInArrow(_class_counts, "block int, counts binary"), CLASS_SLOTS))
-    scored = pieces.mapInArrow(_score(class_odds, letter_odds), "id long, n_tokens long, n_known long, base_score double, bits double")
+    learned = _summed(lessons.mapInArrow(_class_counts, "block int, counts binary"), 2 * CLASS_SLOTS + 2 * FOLLOWED * CODES)
+    class_counts, followed = np.split(learned, [2 * CLASS_SLOTS])
+    odds = (log_odds(class_counts), letter_odds, _sure_odds(*_branches(shares)), _followed_odds(followed))
+    scored = pieces.mapInArrow(_score(*odds), "id long, n_tokens long, n_known long, base_score double, bits double")
     return scored.select(
         F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", (-F.col("bits") * np.log10(2).item()).alias("score"), "bits"
     )

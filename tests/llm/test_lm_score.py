@@ -71,6 +71,21 @@ def test_familiar_texts_are_likelier(spark):
     assert score[100] > 0.7 * score[101] and score[102] > 0.3 * score[101]
 
 
+def test_words_are_predicted_from_the_words_before(spark):
+    """Texts made up for the test: every word has one follower, and all words are equally frequent."""
+    rng = np.random.default_rng(4)
+    pairs = [(f"{a}{b}er", f"{b}{a}on") for a in "bcdfgh" for b in "aeiou"]
+    pick = [rng.permutation(len(pairs)) for _ in range(302)]
+    rows = [(i, " ".join(w for p in own for w in pairs[p]), i < 300) for i, own in enumerate(pick)]
+    rows += [(400 + i, " ".join(rng.permutation(rows[300 + i][1].split())), False) for i in range(2)]
+    vocabulary = [w for pair in pairs for w in pair]
+    rows += [(500 + i, w, False) for i, w in enumerate(vocabulary)]
+    score = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), "learn").collect()}
+    assert all(score[300 + i] > 0.85 * score[400 + i] for i in range(2))
+    # texts of one word are different outcomes, so their probabilities add up to less than one
+    assert sum(10 ** score[500 + i] for i in range(len(vocabulary))) < 1
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert score_texts(spark.createDataFrame([], schema), "true").count() == 0
